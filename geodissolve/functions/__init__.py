@@ -9,6 +9,7 @@ from geodissolve.functions.geometry import (
     envelope,
     geom_type,
     interior_xy,
+    intersects,
     is_empty,
     is_polygonal,
     is_valid,
@@ -35,6 +36,7 @@ __all__ = [
     "envelope",
     "geom_type",
     "interior_xy",
+    "intersects",
     "is_empty",
     "is_polygonal",
     "is_valid",

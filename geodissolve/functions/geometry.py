@@ -144,3 +144,8 @@ def union_agg(g: ColumnOrName) -> Column:
     usable shape gives NULL. Has a partial (map-side) phase.
     """
     return F.call_function("geo_union_agg", _c(g))
+
+
+def intersects(a: ColumnOrName, b: ColumnOrName) -> Column:
+    """True when the shapes share at least one point; false if either is empty."""
+    return _call("geo_intersects", a, b)

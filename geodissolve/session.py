@@ -50,6 +50,7 @@ SCALAR_FUNCTIONS = [
     ("geo_interior_xy", "InteriorXY", "array<double>"),
     ("geo_part_components", "PartComponents", "array<int>"),
     ("geo_part_containing", "PartContaining", "int"),
+    ("geo_intersects", "Intersects", "boolean"),
     ("geo_part_n", "PartN", "binary"),
     ("geo_shp_polygon", "ShpPolygon", "binary"),
     ("geo_from_shp_polygon", "FromShpPolygon", "binary"),
