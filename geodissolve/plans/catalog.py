@@ -14,8 +14,7 @@ from geodissolve.functions import geometry as G
 
 def build_holdings_view(spark: SparkSession, folder: str) -> DataFrame:
     """The holdings view, written as a table replaced in full."""
-    b = Build(spark, folder)
-    return b.store(b.view, "holdings_view")
+    return Build(spark, folder).view
 
 
 def build_units(spark: SparkSession, folder: str) -> DataFrame:

@@ -62,7 +62,7 @@ class Build:
     @cached_property
     def view(self) -> DataFrame:
         t = self.tables
-        return P.build_holdings_view(t.holdings, t.unit_attrs, t.agencies)
+        return self.store(P.build_holdings_view(t.holdings, t.unit_attrs, t.agencies), "holdings_view")
 
     @cached_property
     def units(self) -> DataFrame:
