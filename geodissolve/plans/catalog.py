@@ -158,3 +158,114 @@ def release_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     rel = Build(spark, folder).release
     d = R.duplicate_keys(rel, ["park_name", "manager_id", "access_typ"])
     return d.select("n", "park_name", "manager_id", "access_typ")
+
+
+# Reference SQL (DuckDB dialect) over the input tables, stating what the
+# key and count jobs return without any geometry work. A unit row exists per
+# (unit_id, cff) group of current holdings, whatever its shapes.
+UNIT_ROWS_SQL = """
+WITH cur AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY holding_id ORDER BY edited_at DESC NULLS LAST) AS rn
+    FROM holdings) WHERE rn = 1
+), grp AS (
+  SELECT DISTINCT unit_id, cff FROM cur WHERE unit_id IS NOT NULL
+), units AS (
+  SELECT g.unit_id, g.cff, u.sub_name AS unit_name, u.access_typ, u.mng_ag_id, u.park_url,
+         u.county, u.own_type, u.p_des_tp, u.agncy_id, u.label_name
+  FROM grp g JOIN unit_attrs u ON g.unit_id = u.unit_id JOIN agencies a ON u.agncy_id = a.agncy_id
+)
+"""
+
+ORPHAN_HOLDINGS_SQL = UNIT_ROWS_SQL + """
+SELECT c.holding_id, c.unit_id,
+       CASE WHEN c.unit_id IS NULL THEN 'null_unit'
+            WHEN NOT EXISTS (SELECT 1 FROM unit_attrs u WHERE u.unit_id = c.unit_id) THEN 'unknown_unit'
+            ELSE 'unknown_owner' END AS reason
+FROM cur c
+WHERE NOT EXISTS (SELECT 1 FROM units x WHERE x.unit_id = c.unit_id AND x.cff IS NOT DISTINCT FROM c.cff)
+"""
+
+OWNER_AGENCY_COUNT_SQL = UNIT_ROWS_SQL + "SELECT count(DISTINCT agncy_id) AS agency_count FROM units"
+
+DISTINCT_SUPERUNIT_KEYS_SQL = UNIT_ROWS_SQL + """
+SELECT unit_name AS park_name, mng_ag_id AS manager_id, access_typ, count(*) AS n_units
+FROM units GROUP BY ALL
+"""
+
+UNREGISTERED_SUPERUNIT_KEYS_SQL = UNIT_ROWS_SQL + """
+SELECT DISTINCT unit_name AS park_name, mng_ag_id AS manager_id, access_typ FROM units k
+WHERE unit_name IS NOT NULL AND mng_ag_id IS NOT NULL AND access_typ IS NOT NULL
+  AND NOT EXISTS (
+    SELECT 1 FROM su_registry r
+    WHERE NOT (coalesce(r.park_name <> k.unit_name, false)
+               OR coalesce(r.manager_id <> k.mng_ag_id, false)
+               OR coalesce(r.access_typ <> k.access_typ, false)))
+"""
+
+UNITS_WITH_MANAGER_SQL = UNIT_ROWS_SQL + """
+SELECT u.unit_id, u.cff, u.mng_ag_id, a.agncy_name, a.agncy_lev, a.layer
+FROM units u LEFT JOIN agencies a ON u.mng_ag_id = a.agncy_id
+"""
+
+SUPERUNIT_STABLE_IDS_SQL = UNIT_ROWS_SQL + """
+SELECT u.unit_id, u.cff, u.unit_name, u.mng_ag_id, u.access_typ, r.suid_nma, r.su_status
+FROM units u LEFT JOIN su_registry r
+  ON u.unit_name = r.park_name AND u.mng_ag_id = r.manager_id AND u.access_typ = r.access_typ
+"""
+
+UNITS_WITH_LABEL_SQL = UNIT_ROWS_SQL + """
+SELECT u.unit_id, u.cff, u.unit_name, p.label_name AS label
+FROM units u JOIN park_names p ON u.unit_name = p.sub_name
+"""
+
+DUPLICATE_UNIT_IDS_SQL = """
+SELECT unit_id, count(*) AS n,
+       list_sort(list(DISTINCT access_typ) FILTER (WHERE access_typ IS NOT NULL)) AS access_values
+FROM unit_attrs GROUP BY unit_id HAVING count(*) > 1
+"""
+
+PRODUCT_ROW_COUNTS_SQL = UNIT_ROWS_SQL + """
+, su AS (
+  SELECT DISTINCT r.suid_nma, u.unit_name, u.access_typ, u.mng_ag_id, m.agncy_name, m.agncy_lev,
+         m.agncy_typ, m.layer, m.agncy_web, u.park_url, u.label_name
+  FROM units u LEFT JOIN agencies m ON u.mng_ag_id = m.agncy_id
+  LEFT JOIN su_registry r
+    ON u.unit_name = r.park_name AND u.mng_ag_id = r.manager_id AND u.access_typ = r.access_typ
+)
+SELECT (SELECT count(*) FROM cur) AS holding_count,
+       (SELECT count(*) FROM units) AS unit_count,
+       (SELECT count(*) FROM su) AS su_nma_count
+"""
+
+# Release units: one row per unit_id of current holdings, attributes from its
+# smallest unit row (NULLs first), placeholders when the unit is unknown.
+RELEASE_UNITS_SQL = """
+WITH cur AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY holding_id ORDER BY edited_at DESC NULLS LAST) AS rn
+    FROM holdings) WHERE rn = 1
+), ids AS (
+  SELECT DISTINCT unit_id FROM cur WHERE unit_id IS NOT NULL
+), pick AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY unit_id ORDER BY sub_name NULLS FIRST,
+           access_typ NULLS FIRST, mng_ag_id NULLS FIRST, park_url NULLS FIRST) AS rn
+    FROM unit_attrs) WHERE rn = 1
+), filled AS (
+  SELECT i.unit_id,
+         CASE WHEN p.unit_id IS NULL THEN '' ELSE p.sub_name END AS park_name,
+         CASE WHEN p.unit_id IS NULL THEN '' ELSE p.access_typ END AS access_typ,
+         CASE WHEN p.unit_id IS NULL THEN 0 ELSE p.mng_ag_id END AS manager_id,
+         CASE WHEN p.unit_id IS NULL THEN '' ELSE p.park_url END AS park_url
+  FROM ids i LEFT JOIN pick p ON i.unit_id = p.unit_id
+)
+"""
+
+FILL_UNIT_ATTRIBUTES_SQL = RELEASE_UNITS_SQL + "SELECT * FROM filled"
+
+RELEASE_DUPLICATE_KEYS_SQL = RELEASE_UNITS_SQL + """
+, shapes AS (SELECT DISTINCT park_name, access_typ, manager_id, park_url FROM filled)
+SELECT count(*) AS n, park_name, manager_id, access_typ
+FROM shapes GROUP BY park_name, manager_id, access_typ HAVING count(*) > 1
+"""

@@ -202,3 +202,11 @@ def validate_holdings(spark: SparkSession, folder: str) -> DataFrame:
     b.store(checked.filter(F.col("reason").isNull()).drop("reason"), "clean_holdings")
     quarantine = b.store(checked.filter(F.col("reason").isNotNull()), "quarantined_holdings")
     return quarantine.select("holding_id", "edited_at", "reason")
+
+
+# Reference SQL (DuckDB dialect): the latest version of every holding.
+LATEST_HOLDING_VERSIONS_SQL = """
+SELECT holding_id, unit_id, cff, wkb_geometry, edited_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY holding_id ORDER BY edited_at DESC NULLS LAST) AS rn
+  FROM holdings) WHERE rn = 1
+"""

@@ -158,3 +158,20 @@ def history_acreage_deltas(spark: SparkSession, folder: str) -> DataFrame:
 def history_latest_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The newest history row carrying totals."""
     return H.latest_totals(Build(spark, folder).tables.stats_history)
+
+
+# Reference SQL (DuckDB dialect) for the history jobs.
+HISTORY_LATEST_TOTALS_SQL = """
+SELECT * FROM stats_history WHERE total_acres IS NOT NULL
+ORDER BY stats_date DESC, total_acres DESC LIMIT 1
+"""
+
+HISTORY_ACREAGE_DELTAS_SQL = """
+SELECT stats_date, total_acres,
+       lag(total_acres) OVER w AS prev_total_acres,
+       total_acres - lag(total_acres) OVER w AS delta_acres,
+       unit_count,
+       unit_count - lag(unit_count) OVER w AS delta_units
+FROM stats_history WHERE total_acres IS NOT NULL
+WINDOW w AS (ORDER BY stats_date, total_acres)
+"""
