@@ -144,6 +144,24 @@ def read_table(spark: SparkSession, source: str, name: str | None = None, option
     return df
 
 
+# Tables whose rows carry heavy per-row geometry work, with the key to spread them by.
+SPREAD_KEYS = {"holdings": "holding_id", "parcel_uploads": "record_no"}
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Spread a scan over all cores when it has fewer splits than cores.
+
+    A table stored as a few large row groups scans in a few tasks, and all
+    per-row geometry work would run there. Hash-partitioning by ``key``
+    costs one shuffle, which the latest-version aggregate on the same key
+    then reuses. A scan that already has enough splits is left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores * 2, key)
+
+
 class Tables:
     """The input tables of one build, read from a folder of ``<name>.parquet`` files."""
 
@@ -156,7 +174,10 @@ class Tables:
         if name.startswith("_") or name in ("spark", "folder"):
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, f"{self.folder}/{name}.parquet", name)
+            df = read_table(self.spark, f"{self.folder}/{name}.parquet", name)
+            if name in SPREAD_KEYS:
+                df = spread(df, SPREAD_KEYS[name])
+            self._cache[name] = df
         return self._cache[name]
 
 
