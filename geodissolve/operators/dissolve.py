@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from geodissolve.functions import geometry as G
 
-# Grid cell sizes, in coordinate units, for the staged union. One level
-# splits a large group by cells of about a kilometre in degrees.
-DEFAULT_LEVELS: tuple[float, ...] = (0.01,)
+# Grid cell sizes, in coordinate units, for the staged union: cells of about
+# a kilometre, then of about ten, so the last per-key step of a park that
+# spans many cells merges one partial per coarse cell.
+DEFAULT_LEVELS: tuple[float, ...] = (0.01, 0.1)
 
 # Gap-closing tolerance in degrees (about a metre).
 DEFAULT_FUZZ = 0.00001

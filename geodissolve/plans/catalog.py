@@ -221,7 +221,7 @@ FROM units u JOIN park_names p ON u.unit_name = p.sub_name
 
 DUPLICATE_UNIT_IDS_SQL = """
 SELECT unit_id, count(*) AS n,
-       list_sort(list(DISTINCT access_typ) FILTER (WHERE access_typ IS NOT NULL)) AS access_values
+       coalesce(list_sort(list(DISTINCT access_typ) FILTER (WHERE access_typ IS NOT NULL)), []) AS access_values
 FROM unit_attrs GROUP BY unit_id HAVING count(*) > 1
 """
 
