@@ -40,6 +40,7 @@ class Build:
         self._workspace = workspace
         self.levels = levels
         self.fuzz = fuzz
+        self._stored: dict[str, int] = {}
 
     @property
     def workspace(self) -> str:
@@ -48,8 +49,14 @@ class Build:
         return self._workspace
 
     def store(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` as table ``name`` of the workspace (replacing it) and read it back."""
-        return replace_table(df, f"{self.workspace}/{name}")
+        """Write ``df`` as table ``name`` of the workspace and read it back.
+
+        A name written before in this build gets a numbered sibling, so no
+        table is ever overwritten.
+        """
+        n = self._stored.get(name, 0)
+        self._stored[name] = n + 1
+        return replace_table(df, f"{self.workspace}/{name}" + (f".{n}" if n else ""))
 
     @property
     def holdings(self) -> DataFrame:

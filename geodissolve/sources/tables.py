@@ -210,11 +210,12 @@ def new_workspace(spark: SparkSession, label: str = "run") -> str:
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet at ``path``, replacing it in full, and read it back.
+    """Write ``df`` as a new Parquet table at ``path`` and read it back.
 
-    Reading back cuts the lineage, so later steps reuse the written rows
-    instead of recomputing the geometry work.
+    The path must be new (a run's own workspace); nothing is deleted or
+    overwritten. Reading back cuts the lineage, so later steps reuse the
+    written rows instead of recomputing the geometry work.
     """
     spark = df.sparkSession
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
