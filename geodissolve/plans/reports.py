@@ -104,19 +104,33 @@ def acres_by_designation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot(b: Build) -> DataFrame:
-    """The one-row totals of a build: acreage, owner count, row and vertex counts."""
-    spark = b.spark
-    cur_acres = b.current.select(S.round_half_away(F.sum(G.acres("wkb_geometry")))).scalar()
-    return S.combine_scalars(
-        spark,
-        total_acres=cur_acres,
-        agency_count=S.distinct_count(b.units, "agncy_id"),
-        holding_count=S.row_count(b.current),
-        unit_count=S.row_count(b.units),
-        su_nma_count=S.row_count(b.superunits),
-        holding_verts=S.total_vertices(b.view),
-        unit_verts=S.total_vertices(b.units),
-        su_nma_verts=S.total_vertices(b.superunits),
+    """The one-row totals of a build: acreage, owner count, row and vertex counts.
+
+    One aggregate per input (current holdings, view, units, super-units),
+    each read as a single scalar subquery, so no input is scanned twice.
+    """
+    verts = F.sum(F.coalesce(G.npoints("wkb_geometry"), F.lit(0)))
+    cur = b.current.select(
+        F.struct(
+            S.round_half_away(F.sum(G.acres("wkb_geometry"))).alias("acres"), F.count(F.lit(1)).alias("rows")
+        )
+    ).scalar()
+    view = b.view.select(verts).scalar()
+    units = b.units.select(
+        F.struct(
+            F.count_distinct("agncy_id").alias("owners"), F.count(F.lit(1)).alias("rows"), verts.alias("verts")
+        )
+    ).scalar()
+    su = b.superunits.select(F.struct(F.count(F.lit(1)).alias("rows"), verts.alias("verts"))).scalar()
+    return b.spark.range(1).select(
+        cur["acres"].alias("total_acres"),
+        units["owners"].alias("agency_count"),
+        cur["rows"].alias("holding_count"),
+        units["rows"].alias("unit_count"),
+        su["rows"].alias("su_nma_count"),
+        view.alias("holding_verts"),
+        units["verts"].alias("unit_verts"),
+        su["verts"].alias("su_nma_verts"),
     )
 
 
