@@ -160,7 +160,7 @@ def release_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     return d.select("n", "park_name", "manager_id", "access_typ")
 
 
-# Reference SQL (DuckDB dialect) over the input tables, stating what the
+# Expected-result SQL (DuckDB dialect) over the input tables, stating what the
 # key and count jobs return without any geometry work. A unit row exists per
 # (unit_id, cff) group of current holdings, whatever its shapes.
 UNIT_ROWS_SQL = """

@@ -204,7 +204,7 @@ def validate_holdings(spark: SparkSession, folder: str) -> DataFrame:
     return quarantine.select("holding_id", "edited_at", "reason")
 
 
-# Reference SQL (DuckDB dialect): the latest version of every holding.
+# Expected-result SQL (DuckDB dialect): the latest version of every holding.
 LATEST_HOLDING_VERSIONS_SQL = """
 SELECT holding_id, unit_id, cff, wkb_geometry, edited_at FROM (
   SELECT *, row_number() OVER (PARTITION BY holding_id ORDER BY edited_at DESC NULLS LAST) AS rn

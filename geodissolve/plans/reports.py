@@ -174,7 +174,7 @@ def history_latest_totals(spark: SparkSession, folder: str) -> DataFrame:
     return H.latest_totals(Build(spark, folder).tables.stats_history)
 
 
-# Reference SQL (DuckDB dialect) for the history jobs.
+# Expected-result SQL (DuckDB dialect) for the history jobs.
 HISTORY_LATEST_TOTALS_SQL = """
 SELECT * FROM stats_history WHERE total_acres IS NOT NULL
 ORDER BY stats_date DESC, total_acres DESC LIMIT 1
