@@ -4,7 +4,8 @@ The geometry work runs in the JVM on JTS, the geometry library that ships
 with Spark. A small Java adapter (``jvm/Geo.java``) exposes it as SQL
 functions. It is compiled once against Spark's own jars, cached by source
 hash, and added to the running session with ``ADD JAR``, which also ships it
-to every executor. Set ``GEODISSOLVE_JAR`` to use a jar built elsewhere.
+to every executor. Set ``GEODISSOLVE_JAR`` to use a jar built elsewhere. On a
+cluster the package itself is shipped to the executors' Python workers too.
 """
 
 from __future__ import annotations
@@ -98,6 +99,24 @@ def build_jar() -> str:
     return str(jar)
 
 
+def build_package_zip() -> str:
+    """Zip this package for executors' Python workers, cached by content hash."""
+    root = Path(__file__).parent
+    files = sorted(p for p in root.rglob("*") if p.is_file() and "__pycache__" not in p.parts)
+    h = hashlib.sha256()
+    for f in files:
+        h.update(f.relative_to(root).as_posix().encode())
+        h.update(f.read_bytes())
+    target = _cache_dir() / f"geodissolve-py-{h.hexdigest()[:16]}.zip"
+    if not target.exists():
+        partial = target.with_suffix(f".{os.getpid()}.part")
+        with zipfile.ZipFile(partial, "w", zipfile.ZIP_DEFLATED) as zf:
+            for f in files:
+                zf.write(f, (Path("geodissolve") / f.relative_to(root)).as_posix())
+        os.replace(partial, target)
+    return str(target)
+
+
 def _load_class(spark: SparkSession, name: str):
     jvm = spark.sparkContext._jvm
     loader = jvm.java.lang.Thread.currentThread().getContextClassLoader()
@@ -129,6 +148,10 @@ def register_sql_functions(spark: SparkSession) -> SparkSession:
             return spark
         jar = build_jar()
         spark.sql(f"ADD JAR '{jar}'")
+        sc = spark.sparkContext
+        if not sc.master.startswith("local"):
+            # Pandas functions of this package are pickled by reference; executors import it from here.
+            sc.addPyFile(build_package_zip())
         for name, cls, rtype in SCALAR_FUNCTIONS:
             spark.udf.registerJavaFunction(name, f"geodissolve.jvm.Geo${cls}", rtype)
         _register_union(spark)
