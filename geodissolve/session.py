@@ -13,6 +13,7 @@ from __future__ import annotations
 import glob
 import hashlib
 import os
+import re
 import subprocess
 import tempfile
 import threading
@@ -24,6 +25,7 @@ from pyspark.sql import SparkSession
 _JAVA_SOURCE = Path(__file__).parent / "jvm" / "Geo.java"
 _LOCK = threading.Lock()
 _READY: set[int] = set()
+_SHIPPED: set[str] = set()
 
 # (SQL name, adapter class, return type) for every scalar geometry function.
 SCALAR_FUNCTIONS = [
@@ -117,6 +119,15 @@ def build_package_zip() -> str:
     return str(target)
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let executors import this package: functions for their Python workers are pickled by reference."""
+    sc = spark.sparkContext
+    if re.fullmatch(r"local(\[.*\])?", sc.master) or sc.applicationId in _SHIPPED:
+        return
+    sc.addPyFile(build_package_zip())
+    _SHIPPED.add(sc.applicationId)
+
+
 def _load_class(spark: SparkSession, name: str):
     jvm = spark.sparkContext._jvm
     loader = jvm.java.lang.Thread.currentThread().getContextClassLoader()
@@ -148,10 +159,7 @@ def register_sql_functions(spark: SparkSession) -> SparkSession:
             return spark
         jar = build_jar()
         spark.sql(f"ADD JAR '{jar}'")
-        sc = spark.sparkContext
-        if not sc.master.startswith("local"):
-            # Pandas functions of this package are pickled by reference; executors import it from here.
-            sc.addPyFile(build_package_zip())
+        ship_package(spark)
         for name, cls, rtype in SCALAR_FUNCTIONS:
             spark.udf.registerJavaFunction(name, f"geodissolve.jvm.Geo${cls}", rtype)
         _register_union(spark)
