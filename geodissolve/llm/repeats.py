@@ -34,8 +34,8 @@ LENGTH = SYMBOL * SYMBOLS
 # Anchors with more different stretches than this are counted by hash.
 CROWDED = 500
 # Bytes that are merged together, and bytes in one shard of them.
-_MERGED, _SHARD = 4 << 20, 1 << 20
-_PART = 1 << 22
+_MERGED, _SHARD = 1 << 20, 1 << 18
+_PART = 1 << 20
 _FACTOR = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
 _VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64) | np.uint64(1)

@@ -59,7 +59,7 @@ def sketches(texts: list[str]) -> list[np.ndarray]:
         place = (at - starts[piece[at]] + places[piece[at]]) * 256 // sizes[owner]
         found.append((owner, (mixed.astype(np.int64) << 8) | place))
     out = [np.array([zlib.crc32(d) << 8], np.int64) if d else np.empty(0, np.int64) for d in data_of]
-    if found:
+    if any(len(owner) for owner, _ in found):
         owner, anchor = np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
         order = np.argsort((owner << 40) | anchor)
         owner, anchor = owner[order], anchor[order]
