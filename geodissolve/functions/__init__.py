@@ -1,57 +1 @@
-"""Column functions: geometry measures and repairs (JVM-side) and scalar helpers."""
-
-from geodissolve.functions.geometry import (
-    acres,
-    area,
-    area_3310,
-    buffer,
-    close_gaps,
-    envelope,
-    geom_type,
-    interior_xy,
-    intersects,
-    is_empty,
-    is_polygonal,
-    is_valid,
-    make_valid,
-    nholes,
-    nparts,
-    npoints,
-    nrings,
-    parseable,
-    repair_invalid,
-    simplify,
-    to_multi,
-    transform_3310,
-    union_agg,
-)
-from geodissolve.functions.scalar import array_at, round_half_away, stats_timestamp
-
-__all__ = [
-    "acres",
-    "area",
-    "area_3310",
-    "buffer",
-    "close_gaps",
-    "envelope",
-    "geom_type",
-    "interior_xy",
-    "intersects",
-    "is_empty",
-    "is_polygonal",
-    "is_valid",
-    "make_valid",
-    "nholes",
-    "nparts",
-    "npoints",
-    "nrings",
-    "parseable",
-    "repair_invalid",
-    "simplify",
-    "to_multi",
-    "transform_3310",
-    "union_agg",
-    "array_at",
-    "round_half_away",
-    "stats_timestamp",
-]
+"""Column functions: geometry and scalars."""

@@ -122,6 +122,11 @@ def acres(g: ColumnOrName) -> Column:
     return _call("geo_acres_raw", g).cast("decimal(15,3)")
 
 
+def unrounded_acres(g: ColumnOrName) -> Column:
+    """Acres to twelve decimals, to be summed before rounding; sums do not depend on the order of rows."""
+    return _call("geo_acres_raw", g).cast("decimal(28,12)")
+
+
 def transform_3310(g: ColumnOrName) -> Column:
     """Project every vertex from longitude/latitude to EPSG:3310 metres."""
     return _call("geo_transform_3310", g)

@@ -18,9 +18,9 @@ from geodissolve.plans.context import Build
 
 
 def total_holding_acres(spark: SparkSession, folder: str) -> DataFrame:
-    """Summed acreage of current holdings as stored; overlaps count twice."""
+    """Summed acreage of current holdings, rounded once after summing; overlaps count twice."""
     cur = Build(spark, folder).current
-    return cur.agg(F.sum(G.acres("wkb_geometry")).cast("decimal(18,3)").alias("total_acres"))
+    return cur.agg(F.sum(G.unrounded_acres("wkb_geometry")).cast("decimal(18,3)").alias("total_acres"))
 
 
 def product_row_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,7 +24,6 @@ from pyspark.sql import SparkSession
 
 _JAVA_SOURCE = Path(__file__).parent / "jvm" / "Geo.java"
 _LOCK = threading.Lock()
-_READY: set[int] = set()
 _SHIPPED: set[str] = set()
 
 # (SQL name, adapter class, return type) for every scalar geometry function.
@@ -151,11 +150,8 @@ def register_sql_functions(spark: SparkSession) -> SparkSession:
     ``geo_npoints(...)``, ``geo_acres(...)`` and the aggregate
     ``geo_union_agg(...)``.
     """
-    key = id(spark._jsparkSession)
-    if key in _READY:
-        return spark
     with _LOCK:
-        if key in _READY:
+        if spark.catalog.functionExists("geo_acres"):  # the last one registered below
             return spark
         jar = build_jar()
         spark.sql(f"ADD JAR '{jar}'")
@@ -168,5 +164,4 @@ def register_sql_functions(spark: SparkSession) -> SparkSession:
             "CREATE OR REPLACE TEMPORARY FUNCTION geo_acres(g BINARY) RETURNS DECIMAL(15,3) "
             "RETURN CAST(geo_acres_raw(g) AS DECIMAL(15,3))"
         )
-        _READY.add(key)
     return spark

@@ -113,11 +113,8 @@ def run_units_stream(
     state_dir: str,
     files_per_trigger: int = 1,
     levels=D.DEFAULT_LEVELS,
-    file_filter: str | None = None,
 ) -> DataFrame:
-    """Stream the holdings files in folder ``source`` into the state at ``state_dir`` until caught up.
-
-    ``file_filter`` is a glob on file names, for a folder holding other tables too.
+    """Stream the holdings in ``source``, a folder or a pattern of files, into the state at ``state_dir`` until caught up.
 
     Returns the unit acreage after the last committed batch. Calling it
     again with the same ``state_dir`` resumes from the stream checkpoint.
@@ -125,8 +122,6 @@ def run_units_stream(
     register_sql_functions(spark)
     state = UnitAcreageState(spark, state_dir)
     reader = spark.readStream.schema(HOLDINGS).option("maxFilesPerTrigger", files_per_trigger)
-    if file_filter:
-        reader = reader.option("pathGlobFilter", file_filter)
     stream = reader.parquet(source)
     query = (
         stream.writeStream.foreachBatch(lambda df, bid: apply_batch(state, df, bid, levels))
@@ -143,4 +138,5 @@ def stream_units_acreage(spark: SparkSession, folder: str, state_dir: str | None
     from geodissolve.sources.tables import new_workspace
 
     state_dir = state_dir or new_workspace(spark, "units-stream")
-    return run_units_stream(spark, folder, state_dir, file_filter="holdings.parquet")
+    # As a pattern, the path may be one file or a folder of part files; a stream takes no plain file.
+    return run_units_stream(spark, f"{folder.rstrip('/')}/{{holdings}}.parquet", state_dir)
