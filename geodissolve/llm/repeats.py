@@ -20,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -286,6 +287,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     return add_columns(docs.join(repeats, "text_key", "left"), columns, added).drop("text_key", "repeats")
 
 
+def as_text(data: str) -> Column:
+    """The column ``data`` of bytes as text, without characters that a cut went through."""
+
+    def decode(values: pd.Series) -> pd.Series:
+        return values.map(lambda b: bytes(b).decode("utf-8", "ignore"), na_action="ignore")
+
+    return F.pandas_udf(decode, T.StringType())(data)
+
+
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document once passages that occur twice are removed."""
     rows = remove_repeats(read(spark, folder, "documents").select("doc_id", "text"))
