@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,17 +53,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return _with_own_columns(docs, once)
 
 
-@F.pandas_udf("string")
-def _whole_characters(data: pd.Series) -> pd.Series:
-    """Bytes as text, without characters that a cut went through."""
-    return data.map(lambda b: bytes(b).decode("utf-8", "ignore"), na_action="ignore")
-
-
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages of 400 bytes or more that occur twice; ``n_chars`` is counted anew."""
 
     def cut(rows: DataFrame) -> DataFrame:
-        return repeats.remove_repeats(rows).withColumn("text", F.when(F.col("text").isNotNull(), _whole_characters("kept")))
+        return repeats.remove_repeats(rows).withColumn("text", F.when(F.col("text").isNotNull(), repeats.as_text("kept")))
 
     done = _with_own_columns(docs, cut)
     return done.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else done
