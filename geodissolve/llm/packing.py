@@ -23,24 +23,27 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geodissolve.llm.common import add_columns, read, ship_package, store
-from geodissolve.llm.tokens import encoder, lists
+from geodissolve.llm.tokens import WordEncoder, encoder, lists
 
 CAPACITY = 4096
 END = 1
 
 
-def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end: int = END) -> DataFrame:
+def cut_into_pieces(
+    docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end: int = END, keep_ids: bool = True
+) -> DataFrame:
     """Encode each text, add the id ``end``, and cut what is longer than ``capacity`` into pieces.
 
-    Returns (doc_id, piece, start, length, ids_crc32, ids). Null and empty texts are the id ``end`` alone.
+    The tokenizer is a lower-case one with word ends. Returns (doc_id, piece, start, length, ids_crc32) and,
+    with ``keep_ids``, ids. Null and empty texts are the id ``end`` alone.
     """
     ship_package(docs.sparkSession)
     with open(tokenizer_path, encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())  # a vocabulary of fixed size
-    names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
+    names = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * keep_ids]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer_path, lambda: tokenizers.Tokenizer.from_str(shared.value))
+        encode = encoder(tokenizer_path, lambda: tokenizers.Tokenizer.from_str(shared.value), WordEncoder)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 rows, parts = [], []
@@ -50,12 +53,15 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACI
                     for piece, start in enumerate(range(0, len(ids), capacity)):
                         cut = ids[start : start + capacity]
                         rows.append((doc_id, piece, start, len(cut), zlib.crc32(cut.tobytes())))
-                        parts.append(cut)
+                        if keep_ids:
+                            parts.append(cut)
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
-                yield pa.RecordBatch.from_arrays([*columns, lists(parts, pa.int32())], names=names)
+                if keep_ids:
+                    columns.append(lists(parts, pa.int32()))
+                yield pa.RecordBatch.from_arrays(columns, names=names)
 
     types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>"
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, schema)
 
 
@@ -167,4 +173,4 @@ def default_tokenizer() -> str:
 def packed_documents(spark: SparkSession, folder: str, tokenizer_path: str | None = None) -> DataFrame:
     """Place every document in a training sequence of at most 4096 tokens."""
     docs = read(spark, folder, "documents")
-    return pack(cut_into_pieces(docs, tokenizer_path or default_tokenizer()).drop("ids"))
+    return pack(cut_into_pieces(docs, tokenizer_path or default_tokenizer(), keep_ids=False))

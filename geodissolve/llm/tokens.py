@@ -8,6 +8,7 @@ same ids as encoding the whole text, several times faster.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 from array import array
@@ -29,6 +30,12 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # Characters with the Unicode property White_Space.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 RUNS = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+# Latin letters and general punctuation: characters that composing leaves alone and whose lower case depends on no other.
+UNUSUAL = re.compile(r"[^\x00-\u017f\u2010-\u2027\u2030-\u205e]")
+# How a tokenizer that drops white space splits such text in lower case.
+_LETTERS = "a-z" + "".join(c for c in map(chr, range(0x80, 0x180)) if c.isalpha())
+_NUMBERS = "0-9\xb2\xb3\xb9\xbc-\xbe"
+WORDS = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTERS}]+|[{_NUMBERS}]|[^{_LETTERS}{_NUMBERS}{_SPACE}]+")
 # Runs up to this length are remembered, this many of them in a task.
 _SHORT, _REMEMBERED = 64, 500_000
 
@@ -94,14 +101,58 @@ class Encoder:
         return [np.frombuffer(b"".join(map(known.__getitem__, runs)), np.uint32) for runs in rows]
 
 
+class WordEncoder(Encoder):
+    """For lower-case tokenizers whose tokens mark the end of a word and that drop white space.
+
+    Latin texts are split into words here. The words not seen before are encoded together as one text,
+    which the tokens at word ends cut apart again. Other texts take the tokenizer's own way.
+    """
+
+    def __init__(self, tokenizer: tokenizers.Tokenizer):
+        super().__init__(tokenizer)
+        parts = json.loads(tokenizer.to_str())
+        suffix = parts["model"]["end_of_word_suffix"]
+        parts |= {"normalizer": None, "added_tokens": [], "post_processor": None}
+        self.by_word = tokenizers.Tokenizer.from_str(json.dumps(parts))
+        self.by_word.pre_tokenizer = tokenizers.pre_tokenizers.Sequence(
+            [
+                tokenizers.pre_tokenizers.WhitespaceSplit(),
+                tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False),
+            ]
+        )
+        vocabulary = tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        self.words: dict[str, bytes] = {}
+
+    def _encode_words(self, words: list[str]) -> dict[str, bytes]:
+        ids = np.array(self.by_word.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.uint32)
+        data, ends = ids.tobytes(), (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+        return {w: data[a:b] for w, a, b in zip(words, [0, *ends[:-1]], ends, strict=True)}
+
+    def __call__(self, texts: list[str | None]) -> list[np.ndarray]:
+        """The ids of each text; none for a null or empty one."""
+        if len(self.words) > _REMEMBERED:
+            self.words = dict(islice(self.words.items(), _REMEMBERED // 2))
+        rows = {i: WORDS.findall(t.lower()) for i, t in enumerate(texts) if t and not UNUSUAL.search(t)}
+        new = [w for w in set().union(*rows.values()) if w not in self.words]
+        ids = self._encode_words(new) if new else {}
+        self.words.update((w, i) for w, i in ids.items() if len(w) <= _SHORT)
+        known = ChainMap(self.words, ids) if any(len(w) > _SHORT for w in new) else self.words
+        done = {i: np.frombuffer(b"".join(map(known.__getitem__, words)), np.uint32) for i, words in rows.items()}
+        others = [i for i in range(len(texts)) if i not in done]
+        done.update(zip(others, super().__call__([texts[i] for i in others]), strict=True))
+        return [done[i] for i in range(len(texts))]
+
+
 _ENCODERS: dict[object, Encoder] = {}
 
 
-def encoder(key: object, make: Callable[[], tokenizers.Tokenizer]) -> Encoder:
+def encoder(key: object, make: Callable[[], tokenizers.Tokenizer], kind: type[Encoder] = Encoder) -> Encoder:
     """The encoder of this Python process for a tokenizer, made on first use."""
     if key not in _ENCODERS:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
-        _ENCODERS[key] = Encoder(make())
+        _ENCODERS[key] = kind(make())
     return _ENCODERS[key]
 
 
