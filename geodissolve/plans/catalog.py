@@ -46,27 +46,27 @@ def units_with_owner(spark: SparkSession, folder: str) -> DataFrame:
 def units_with_manager(spark: SparkSession, folder: str) -> DataFrame:
     """Units with their managing agency; unknown managers give NULL fields."""
     b = Build(spark, folder)
-    j = R.attach_manager(b.units, b.tables.agencies, "mng_ag_id")
+    j = R.attach_manager(b.unit_rows, b.tables.agencies, "mng_ag_id")
     return j.select("unit_id", "cff", "mng_ag_id", "agncy_name", "agncy_lev", "layer")
 
 
 def superunit_stable_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Registered super-unit id of each unit by name, manager and access."""
     b = Build(spark, folder)
-    j = R.attach_stable_id(b.units, b.tables.su_registry)
+    j = R.attach_stable_id(b.unit_rows, b.tables.su_registry)
     return j.select("unit_id", "cff", "unit_name", "mng_ag_id", "access_typ", "suid_nma", "su_status")
 
 
 def fill_unit_attributes(spark: SparkSession, folder: str) -> DataFrame:
-    """Exact unit shapes with placeholder attributes overwritten from the unit table."""
+    """Release units with placeholder attributes overwritten from the unit table."""
     b = Build(spark, folder)
-    return P.release_units(b.holdings, b.tables.unit_attrs, b.levels).select(
+    return P.release_unit_rows(b.holdings, b.tables.unit_attrs).select(
         "unit_id", "park_name", "access_typ", "manager_id", "park_url"
     )
 
 
 def _unit_keys(b: Build) -> DataFrame:
-    return b.units.select(
+    return b.unit_rows.select(
         F.col("unit_name").alias("park_name"), F.col("mng_ag_id").alias("manager_id"), "access_typ"
     )
 
@@ -133,7 +133,7 @@ def units_with_label(spark: SparkSession, folder: str) -> DataFrame:
     """Units with their map label by exact park name; unlabelled units drop."""
     b = Build(spark, folder)
     pn = b.tables.park_names.select(F.col("sub_name").alias("_name"), F.col("label_name").alias("label"))
-    u = b.units
+    u = b.unit_rows
     return u.join(pn, u["unit_name"] == pn["_name"], "inner").select("unit_id", "cff", "unit_name", "label")
 
 
@@ -155,8 +155,8 @@ def release_registry_update(spark: SparkSession, folder: str) -> DataFrame:
 
 def release_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Registry keys held by more than one release super-unit."""
-    rel = Build(spark, folder).release
-    d = R.duplicate_keys(rel, ["park_name", "manager_id", "access_typ"])
+    keys = Build(spark, folder).release_keys
+    d = R.duplicate_keys(keys, ["park_name", "manager_id", "access_typ"])
     return d.select("n", "park_name", "manager_id", "access_typ")
 
 

@@ -66,15 +66,28 @@ class Build:
     def current(self) -> DataFrame:
         return current_holdings(self.tables.holdings)
 
+    @cached_property
+    def repaired(self) -> DataFrame:
+        return P.repair(self.current)
+
+    @cached_property
+    def view_rows(self) -> DataFrame:
+        """The holdings view, not written: for reports that read it once."""
+        return P.holdings_view(self.repaired, self.tables.unit_attrs, self.tables.agencies)
+
     @cached_property
     def view(self) -> DataFrame:
-        t = self.tables
-        return self.store(P.build_holdings_view(t.holdings, t.unit_attrs, t.agencies), "holdings_view")
+        return self.store(self.view_rows, "holdings_view")
+
+    @cached_property
+    def unit_rows(self) -> DataFrame:
+        """The units without shape and acreage."""
+        return P.unit_rows(self.holdings, self.tables.unit_attrs, self.tables.agencies)
 
     @cached_property
     def units(self) -> DataFrame:
         t = self.tables
-        return self.store(P.build_units(t.holdings, t.unit_attrs, t.agencies, self.levels), "units")
+        return self.store(P.units_of(self.repaired, t.unit_attrs, t.agencies, self.levels), "units")
 
     @cached_property
     def superunits(self) -> DataFrame:
@@ -87,9 +100,14 @@ class Build:
         t = self.tables
         return self.store(P.release_shapes(t.holdings, t.unit_attrs, self.levels), "release_shapes")
 
+    @cached_property
+    def release_keys(self) -> DataFrame:
+        """The keys of the release shapes, one row each, without the shapes."""
+        return P.release_unit_rows(self.holdings, self.tables.unit_attrs).select(*P.RELEASE_KEYS).distinct()
+
     @cached_property
     def release_registry(self) -> DataFrame:
-        return self.store(P.release_registry(self.release_shapes, self.tables.su_registry), "registry")
+        return self.store(P.release_registry(self.release_keys, self.tables.su_registry), "registry")
 
     @cached_property
     def release(self) -> DataFrame:

@@ -97,22 +97,25 @@ RELEASE_PLACEHOLDERS = {
 }
 
 
+def repair(current: DataFrame, zero_buffer: bool = True) -> DataFrame:
+    """Holdings with invalid shapes repaired, as MultiPolygon."""
+    return current.withColumn("wkb_geometry", G.repair_invalid("wkb_geometry", zero_buffer))
+
+
 def repaired_holdings(holdings: DataFrame, zero_buffer: bool = True) -> DataFrame:
-    """Current holdings with invalid shapes repaired, as MultiPolygon (inputs untouched)."""
-    cur = current_holdings(holdings)
-    return cur.withColumn("wkb_geometry", G.repair_invalid("wkb_geometry", zero_buffer))
+    """Current holdings with invalid shapes repaired (inputs untouched)."""
+    return repair(current_holdings(holdings), zero_buffer)
 
 
-def build_holdings_view(holdings: DataFrame, unit_attrs: DataFrame, agencies: DataFrame) -> DataFrame:
-    """Each current holding with its repaired shape, acreage and managing agency.
+def holdings_view(repaired: DataFrame, unit_attrs: DataFrame, agencies: DataFrame) -> DataFrame:
+    """Each repaired holding with its acreage and managing agency.
 
     Left joins: a holding with no unit, or a unit whose manager is unknown,
     keeps its row with NULLs; a unit listed twice gives two rows.
     """
-    h = repaired_holdings(holdings)
     u = unit_attrs.select("unit_id", F.col("mng_ag_id").alias("agncy_id"), "access_typ")
     a = agencies.select("agncy_id", "agncy_name")
-    v = h.join(u, "unit_id", "left").join(a, "agncy_id", "left")
+    v = repaired.join(u, "unit_id", "left").join(a, "agncy_id", "left")
     return v.select(
         "holding_id",
         "unit_id",
@@ -125,20 +128,37 @@ def build_holdings_view(holdings: DataFrame, unit_attrs: DataFrame, agencies: Da
     )
 
 
-def dissolve_units(holdings: DataFrame, levels=D.DEFAULT_LEVELS) -> DataFrame:
-    """Repaired current holdings unioned by (unit_id, cff), zero-buffered and made valid."""
-    h = repaired_holdings(holdings).filter(F.col("unit_id").isNotNull())
+def dissolve_repaired(repaired: DataFrame, levels=D.DEFAULT_LEVELS) -> DataFrame:
+    """Repaired holdings unioned by (unit_id, cff), zero-buffered and made valid."""
+    h = repaired.filter(F.col("unit_id").isNotNull())
     return D.dissolve_clean(h, ["unit_id", "cff"], "wkb_geometry", levels=levels)
 
 
-def build_units(holdings: DataFrame, unit_attrs: DataFrame, agencies: DataFrame, levels=D.DEFAULT_LEVELS) -> DataFrame:
+def dissolve_units(holdings: DataFrame, levels=D.DEFAULT_LEVELS) -> DataFrame:
+    """Current holdings, repaired and unioned by (unit_id, cff)."""
+    return dissolve_repaired(repaired_holdings(holdings), levels)
+
+
+def units_of(repaired: DataFrame, unit_attrs: DataFrame, agencies: DataFrame, levels=D.DEFAULT_LEVELS) -> DataFrame:
     """Units: dissolved holdings joined to their unit and owning agency, with acreage."""
-    shapes = dissolve_units(holdings, levels)
     ua = unit_attrs.withColumnRenamed("sub_name", "unit_name")
-    joined = R.attach_owner(shapes, ua, agencies)
+    joined = R.attach_owner(dissolve_repaired(repaired, levels), ua, agencies)
     return joined.withColumn("acres", G.acres("wkb_geometry")).select(*UNIT_COLUMNS)
 
 
+def build_units(holdings: DataFrame, unit_attrs: DataFrame, agencies: DataFrame, levels=D.DEFAULT_LEVELS) -> DataFrame:
+    """Units of the current holdings."""
+    return units_of(repaired_holdings(holdings), unit_attrs, agencies, levels)
+
+
+def unit_rows(holdings: DataFrame, unit_attrs: DataFrame, agencies: DataFrame) -> DataFrame:
+    """The rows of the units without shape and acreage; reads no geometry."""
+    current = current_holdings(holdings.select("holding_id", "unit_id", "cff", "edited_at"))
+    groups = current.filter(F.col("unit_id").isNotNull()).select("unit_id", "cff").distinct()
+    rows = R.attach_owner(groups, unit_attrs.withColumnRenamed("sub_name", "unit_name"), agencies)
+    return rows.select(*[c for c in UNIT_COLUMNS if c not in ("wkb_geometry", "acres")])
+
+
 def superunit_inputs(units: DataFrame, agencies: DataFrame, registry: DataFrame) -> DataFrame:
     """Units with the manager's agency and the registered super-unit id attached."""
     m = R.attach_manager(units, agencies, "mng_ag_id")
@@ -188,7 +208,17 @@ def release_units(holdings: DataFrame, unit_attrs: DataFrame, levels=D.DEFAULT_L
     smallest (sub_name, access_typ, mng_ag_id, park_url) row.
     """
     cur = current_holdings(holdings).filter(F.col("unit_id").isNotNull())
-    d = D.dissolve(cur, ["unit_id"], "wkb_geometry", levels=levels)
+    return fill_attributes(D.dissolve(cur, ["unit_id"], "wkb_geometry", levels=levels), unit_attrs)
+
+
+def release_unit_rows(holdings: DataFrame, unit_attrs: DataFrame) -> DataFrame:
+    """The rows of the release units without shape; reads no geometry."""
+    current = current_holdings(holdings.select("holding_id", "unit_id", "edited_at"))
+    return fill_attributes(current.filter(F.col("unit_id").isNotNull()).select("unit_id").distinct(), unit_attrs)
+
+
+def fill_attributes(d: DataFrame, unit_attrs: DataFrame) -> DataFrame:
+    """Add placeholder attributes and overwrite them from the unit table."""
     d = R.add_columns(d, RELEASE_PLACEHOLDERS)
     return R.update_from(
         d,

@@ -14,6 +14,7 @@ from geodissolve.functions import geometry as G
 from geodissolve.operators import history as H
 from geodissolve.operators import relational as R
 from geodissolve.operators import stats as S
+from geodissolve.plans import products as P
 from geodissolve.plans.context import Build
 
 
@@ -26,21 +27,22 @@ def total_holding_acres(spark: SparkSession, folder: str) -> DataFrame:
 def product_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of current holdings, units and super-units."""
     b = Build(spark, folder)
+    inputs = P.superunit_inputs(b.unit_rows, b.tables.agencies, b.tables.su_registry)
+    superunits = R.distinct_keys(inputs, P.SUPERUNIT_KEYS)
     return S.combine_scalars(
         spark,
         holding_count=S.row_count(b.current),
-        unit_count=S.row_count(b.units),
-        su_nma_count=S.row_count(b.superunits),
+        unit_count=S.row_count(b.unit_rows),
+        su_nma_count=S.row_count(superunits),
     )
 
 
 def owner_agency_count(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct owning agencies among units."""
-    u = Build(spark, folder).units
+    u = Build(spark, folder).unit_rows
     return u.agg(F.count_distinct("agncy_id").alias("agency_count"))
 
 
-
 def product_vertex_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Summed vertex counts of the holdings view, units and super-units."""
     b = Build(spark, folder)
@@ -54,13 +56,13 @@ def product_vertex_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def acres_by_agency(spark: SparkSession, folder: str) -> DataFrame:
     """Holdings-view acreage per managing agency."""
-    v = Build(spark, folder).view
+    v = Build(spark, folder).view_rows
     return S.acres_by(v, ["agncy_id", "agncy_name"])
 
 
 def acres_by_access_class(spark: SparkSession, folder: str) -> DataFrame:
     """Holdings-view acreage per access class; other and missing values count as unknown."""
-    v = Build(spark, folder).view
+    v = Build(spark, folder).view_rows
     access = F.lower(F.trim(F.col("access_typ")))
     return S.acres_by_category(v, access, S.ACCESS_CLASSES, other="unknown_access")
 
@@ -69,7 +71,7 @@ def acres_by_agency_level(spark: SparkSession, folder: str) -> DataFrame:
     """Holdings-view acreage per level of the managing agency."""
     b = Build(spark, folder)
     lev = b.tables.agencies.select("agncy_id", "agncy_lev")
-    v = b.view.join(lev, "agncy_id", "left")
+    v = b.view_rows.join(lev, "agncy_id", "left")
     return S.acres_by_category(v, F.col("agncy_lev"), S.AGENCY_LEVELS)
 
 
@@ -81,7 +83,7 @@ def top_managers_by_acres(spark: SparkSession, folder: str) -> DataFrame:
 
 def named_agency_holdings(spark: SparkSession, folder: str) -> DataFrame:
     """Holdings-view rows managed by one of the named agencies."""
-    v = Build(spark, folder).view
+    v = Build(spark, folder).view_rows
     return R.filter_in(v, "agncy_name", list(S.NAMED_AGENCIES.values())).select(
         "holding_id", "agncy_id", "agncy_name", "gis_acres"
     )
@@ -150,13 +152,13 @@ def _named(b: Build) -> dict[str, str]:
 def agency_acreage(spark: SparkSession, folder: str) -> DataFrame:
     """Acreage of the seven named agencies, summed over every id bearing each name."""
     b = Build(spark, folder)
-    return S.agency_acreage(b.view, _named(b))
+    return S.agency_acreage(b.view_rows, _named(b))
 
 
 def agency_acreage_positional(spark: SparkSession, folder: str) -> DataFrame:
     """Named-agency acreage assigned to columns by sorted position."""
     b = Build(spark, folder)
-    return S.agency_acreage_positional(b.view, _named(b))
+    return S.agency_acreage_positional(b.view_rows, _named(b))
 
 
 def history_compact_runs(spark: SparkSession, folder: str) -> DataFrame:
