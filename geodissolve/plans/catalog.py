@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geodissolve.operators import relational as R
@@ -129,6 +129,52 @@ def superunits_without_id(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def superunit_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Registered super-units added, retired or kept since the previous release, with their change in acres."""
+    b = Build(spark, folder)
+    t = b.tables
+
+    def acres(df: DataFrame, column: str, name: str) -> DataFrame:
+        total = F.coalesce(F.sum(column), F.lit(0)).cast("double").alias(name)
+        return df.filter(F.col("suid_nma").isNotNull()).groupBy("suid_nma").agg(total, F.min("park_name").alias(f"{name}_of"))
+
+    before = acres(t.previous_release, "gis_acres", "acres_before")
+    now = acres(b.superunits, "acres", "acres_now")
+    names = t.su_registry.select("suid_nma", F.col("park_name").alias("registered"))
+    change = F.when(F.col("acres_before").isNull(), "added").when(F.col("acres_now").isNull(), "retired").otherwise("kept")
+    difference = F.coalesce("acres_now", F.lit(0.0)) - F.coalesce("acres_before", F.lit(0.0))
+    return before.join(now, "suid_nma", "full").join(names, "suid_nma", "left").select(
+        "suid_nma",
+        F.coalesce("registered", "acres_before_of").alias("park_name"),
+        change.alias("change"),
+        "acres_before",
+        "acres_now",
+        difference.alias("acres_change"),
+    )
+
+
+def suggest_registry_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Registered ids for unregistered keys that differ from them only in case or white space."""
+    b = Build(spark, folder)
+    keys = R.unregistered_keys(_unit_keys(b), b.tables.su_registry, P.REGISTRY_KEY)
+
+    def plain(column: str) -> Column:
+        return F.lower(F.trim(F.regexp_replace(column, r"(?U)\s+", " ")))
+
+    registered = b.tables.su_registry.select(
+        F.col("manager_id").alias("_manager"),
+        plain("park_name").alias("_name"),
+        plain("access_typ").alias("_access"),
+        "suid_nma",
+        F.col("park_name").alias("registered_name"),
+        F.col("access_typ").alias("registered_access"),
+        "su_status",
+    )
+    alike = (keys["manager_id"] == registered["_manager"]) & (plain("park_name") == registered["_name"])
+    found = keys.join(registered, alike & (plain("access_typ") == registered["_access"]))
+    return found.select("park_name", "manager_id", "access_typ", *registered.columns[3:])
+
+
 def units_with_label(spark: SparkSession, folder: str) -> DataFrame:
     """Units with their map label by exact park name; unlabelled units drop."""
     b = Build(spark, folder)

@@ -23,7 +23,8 @@ class Build:
     """Lazily built products of the tables in ``folder``.
 
     ``workspace`` is a folder shared by all executors for the written
-    products; by default a fresh one under ``spark.checkpoint.dir``.
+    products; by default a fresh one under ``spark.checkpoint.dir``. Builds given
+    the same folder replace each other's tables there and add to one history.
     """
 
     def __init__(
@@ -40,7 +41,6 @@ class Build:
         self._workspace = workspace
         self.levels = levels
         self.fuzz = fuzz
-        self._stored: dict[str, int] = {}
 
     @property
     def workspace(self) -> str:
@@ -49,14 +49,8 @@ class Build:
         return self._workspace
 
     def store(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` as table ``name`` of the workspace and read it back.
-
-        A name written before in this build gets a numbered sibling, so no
-        table is ever overwritten.
-        """
-        n = self._stored.get(name, 0)
-        self._stored[name] = n + 1
-        return replace_table(df, f"{self.workspace}/{name}" + (f".{n}" if n else ""))
+        """Replace table ``name`` of the workspace by ``df`` and read it back."""
+        return replace_table(df, f"{self.workspace}/{name}")
 
     @property
     def holdings(self) -> DataFrame:

@@ -209,13 +209,34 @@ def new_workspace(spark: SparkSession, label: str = "run") -> str:
     return path
 
 
+def versions(spark: SparkSession, path: str) -> list[str]:
+    """Folders of the complete versions of the table at ``path``, oldest first.
+
+    Spark writes the marker file last, so a version that a stopped run left half written is not among them.
+    """
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/v*/_SUCCESS")
+    files = marker.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marker)
+    return sorted(f.getPath().getParent().toString() for f in files or [])
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of the table that ``replace_table`` keeps at ``path``."""
+    found = versions(spark, path)
+    if not found:
+        raise FileNotFoundError(f"no complete table at {path}")
+    return spark.read.parquet(found[-1])
+
+
 def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as a new Parquet table at ``path`` and read it back.
+    """Replace the table at ``path`` in full and read it back.
 
-    The path must be new (a run's own workspace); nothing is deleted or
-    overwritten. Reading back cuts the lineage, so later steps reuse the
-    written rows instead of recomputing the geometry work.
+    The rows go to a new version folder, which readers see once it is complete; ``df`` may therefore
+    read the version before, and nothing is deleted. Reading back cuts the lineage, so later steps
+    reuse the written rows instead of recomputing the geometry work.
     """
     spark = df.sparkSession
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    found = versions(spark, path)
+    number = int(found[-1].rsplit("/v", 1)[1].split("-")[0]) + 1 if found else 1
+    version = f"{path}/v{number:08d}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(version)
+    return spark.read.schema(df.schema).parquet(version)
