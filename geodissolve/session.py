@@ -13,7 +13,6 @@ from __future__ import annotations
 import glob
 import hashlib
 import os
-import re
 import subprocess
 import tempfile
 import threading
@@ -119,9 +118,9 @@ def build_package_zip() -> str:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Let executors import this package: functions for their Python workers are pickled by reference."""
+    """Let Python workers import this package, wherever the program was started: they get functions by reference."""
     sc = spark.sparkContext
-    if re.fullmatch(r"local(\[.*\])?", sc.master) or sc.applicationId in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
     sc.addPyFile(build_package_zip())
     _SHIPPED.add(sc.applicationId)
