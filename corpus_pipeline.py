@@ -33,8 +33,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language; null texts and texts without a letter go."""
+    """Documents in a language; null texts and texts without a letter go.
+
+    When no document states its language, none can be told apart, and every text with a letter stays.
+    """
     model = language.fit(language.training_rows(read(spark, sf_dir, "documents")))
+    if not model.names:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return _with_own_columns(docs, lambda d: language.identify(d, model).where(F.col("lang_pred") != language.UNKNOWN))
 
 

@@ -43,3 +43,12 @@ def test_empty_tables_pass_through(spark, tmp_path):
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_texts_stay_when_no_document_states_its_language(spark, tmp_path):
+    rows = [(0, "a river runs", None), (1, "été", None), (2, "123 ...", None), (3, "", None), (4, None, None), (5, "水", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    kept = corpus_pipeline.drop_unknown_languages(spark, docs, str(tmp_path))
+    assert kept.schema == docs.schema
+    assert {r.doc_id for r in kept.collect()} == {0, 1, 5}
