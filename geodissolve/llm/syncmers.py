@@ -2,9 +2,11 @@
 
 A run of 20 bytes is an anchor if the smallest of its inner runs of 8 bytes lies at its start or its
 end. That depends on the 20 bytes alone, not on what surrounds them, so a passage keeps its anchors
-wherever it stands. A fingerprint holds the anchors with the smallest hashes, 64 at most, and where in
-the document each was first seen. Two fingerprints are as alike as the share of anchors they have in
-common, of those among the smallest in either, at places that are shifted alike.
+wherever it stands. A fingerprint holds every anchor whose hash is in the lowest sixteenth, about one for
+each 100 bytes, so it grows with the text; shorter texts have their 64 smallest ones, or all. With each
+goes the place in the document where it was first seen. Two fingerprints are as alike as the share of
+anchors they have in common, at places that are shifted alike, of all anchors up to the hash below which
+both hold every one.
 """
 
 from __future__ import annotations
@@ -21,7 +23,9 @@ from pyspark.sql import types as T
 
 from geodissolve.llm.common import add_columns, blocks, hash_grams, read, ship_package
 
-ANCHOR, INNER, KEPT = 20, 8, 64
+ANCHOR, INNER = 20, 8
+# Anchors that a text keeps at least, if it has them, and the hash below which it keeps every one.
+KEPT, ALWAYS = 64, 1 << 28
 _SHIFT = 16
 _ROWS = 1000
 
@@ -67,25 +71,27 @@ def sketches(texts: list[str]) -> list[np.ndarray]:
         owner, anchor = owner[new], anchor[new]
         which, first = np.unique(owner, return_index=True)
         for i, a, b in zip(which, first, np.append(first[1:], len(owner)), strict=True):
-            out[i] = anchor[a : min(b, a + KEPT)]
+            out[i] = anchor[a : min(b, a + max(KEPT, int(np.searchsorted(anchor[a:b], ALWAYS << 8))))]
     return out
 
 
+def _complete(hashes: np.ndarray) -> int:
+    """The hash up to which a sketch holds every anchor of its text."""
+    return max(ALWAYS - 1, int(hashes[-1])) if len(hashes) >= KEPT else 1 << 32
+
+
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """How alike two sketches are, from 0 to 1; 1 for two empty ones."""
     if not len(a) or not len(b):
         return float(len(a) == len(b))
     hashes_a, hashes_b = a >> 8, b >> 8
-    at = np.searchsorted(hashes_b, hashes_a)
-    at[at == len(b)] = 0
-    common = hashes_b[at] == hashes_a
-    together = np.sort(np.concatenate([hashes_a, hashes_b[~np.isin(hashes_b, hashes_a, assume_unique=True)]]))
-    bound = together[min(KEPT, len(together)) - 1]
-    common &= hashes_a <= bound
-    if not common.any():
+    bound = min(_complete(hashes_a), _complete(hashes_b))
+    a, b = a[hashes_a <= bound], b[hashes_b <= bound]
+    _, at_a, at_b = np.intersect1d(a >> 8, b >> 8, assume_unique=True, return_indices=True)
+    if not len(at_a):
         return 0.0
-    shift = (a[common] & 255) - (b[at[common]] & 255)
-    return float((np.abs(shift - np.median(shift)) <= _SHIFT).sum() / min(KEPT, len(together)))
+    shift = (a[at_a] & 255) - (b[at_b] & 255)
+    return float((np.abs(shift - np.median(shift)) <= _SHIFT).sum() / (len(a) + len(b) - len(at_a)))
 
 
 def as_text(sketch: np.ndarray) -> str:
