@@ -162,3 +162,15 @@ def test_nightly_is_repeatable(spark):
     assert hist.count() == b1.tables.stats_history.count() + 1
     row = r1[0]
     assert row["holding_count"] == current_holdings(b1.holdings).count()
+
+
+def test_long_shapefile_texts_come_back_whole(spark, tmp_path):
+    schema = "id long, " + ", ".join(f"t{i} string" for i in range(9)) + ", wkb_geometry binary"
+    shape = polygon(square(0, 0))  # the texts beside it are made up for the test
+    one_long = spark.createDataFrame([(1, "é" * 20_000, *"abcdefgh", shape)], schema)
+    too_long = spark.createDataFrame([(2, "é" * 50_000, "x" * 40_000, *"cdefgh", None, shape), (3, *"abcdefghi", shape)], schema).coalesce(1)
+    for name, df in (("one", one_long), ("many", too_long)):
+        path = str(tmp_path / name)
+        SHP.write_shapefile(df, path, "x", to_3310=False)
+        back = SHP.read_shapefile(spark, path, df.schema).drop("wkb_geometry")
+        assert sorted(back.collect()) == sorted(df.drop("wkb_geometry").collect())

@@ -51,5 +51,4 @@ def test_shapefiles_keep_empty_shapes_large_ids_and_long_text(spark, tmp_path):
     back = shapefile.read_shapefile(spark, str(tmp_path), df.schema)
     found = {r.id: r for r in back.withColumn("area", G.area("wkb_geometry")).collect()}
     assert {i: r.area for i, r in found.items()} == {2**53 + 1: 0.0, None: None, 3: 1.0}
-    name = found[2**53 + 1].name
-    assert set(name) == {"é"} and len(name) > 32000
+    assert found[2**53 + 1].name == "é" * 40000
