@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from geodissolve.functions import geometry as G
+from geodissolve.operators import dissolve as D
 from geodissolve.operators.versions import current_holdings
 from geodissolve.plans import dissolves, nightly, products as P
 from geodissolve.plans.context import Build
@@ -174,3 +175,19 @@ def test_long_shapefile_texts_come_back_whole(spark, tmp_path):
         SHP.write_shapefile(df, path, "x", to_3310=False)
         back = SHP.read_shapefile(spark, path, df.schema).drop("wkb_geometry")
         assert sorted(back.collect()) == sorted(df.drop("wkb_geometry").collect())
+
+
+def test_staged_unions_match_the_union_in_one_pass(spark):
+    shapes = [(1, polygon(square(-120 + i * 0.004, 37 + j * 0.004, 0.004))) for i in range(6) for j in range(6) if (i, j) != (2, 3)]
+    df = spark.createDataFrame(shapes, "unit_id long, wkb_geometry binary")
+    measured = [
+        D.dissolve(df, ["unit_id"], levels=levels).select(G.nparts("wkb_geometry"), G.area("wkb_geometry")).first()
+        for levels in ((), (0.002, 0.01, 0.05), (0.0031, 0.0137, 0.0713))
+    ]
+    assert all(m[0] == measured[0][0] and m[1] == pytest.approx(measured[0][1], rel=1e-9) for m in measured)
+
+
+def test_the_hot_unit_is_the_same_over_either_grid(spark):
+    row = dissolves.dissolve_hot_unit_scale(spark, folder("sf0.001")).first()
+    assert row.parts_staged == row.parts_regridded
+    assert float(row.acres_staged) == pytest.approx(float(row.acres_regridded), rel=1e-9)
