@@ -34,6 +34,7 @@ class VantageTree:
         starts = np.searchsorted(group[by_group], np.arange(len(first) + 1))
         # Of equal vectors only the smallest ids can be among the nearest.
         self.ids = [ids[by_group[a : min(b, a + kept)]] for a, b in zip(starts, starts[1:], strict=False)]
+        self.smallest = ids[first]
         self.vectors = vectors[first]
         extra = np.sqrt(np.maximum(norm**2 - (self.vectors**2).sum(axis=1), 0))
         self.points = np.column_stack([self.vectors, extra])
@@ -58,6 +59,8 @@ class VantageTree:
         best = np.full((len(queries), wanted), -np.inf)
         rows = np.full((len(queries), wanted), -1)
 
+        smallest = self.smallest
+
         def visit(node: tuple, who: np.ndarray) -> None:
             if not len(who):
                 return
@@ -66,6 +69,11 @@ class VantageTree:
                 products = np.concatenate([best[who], queries[who] @ self.vectors[found].T], axis=1)
                 places = np.concatenate([rows[who], np.broadcast_to(found, (len(who), len(found)))], axis=1)
                 top = np.argpartition(-products, wanted - 1, axis=1)[:, :wanted]
+                # Of more vectors than are wanted with the product at the bound, those with the smallest ids stay.
+                bound = np.take_along_axis(products, top, axis=1).min(axis=1, keepdims=True)
+                tied = np.flatnonzero(((products >= bound).sum(axis=1) > wanted) & np.isfinite(bound[:, 0]))
+                if len(tied):
+                    top[tied] = np.lexsort((smallest[places[tied]], -products[tied]), axis=1)[:, :wanted]
                 best[who] = np.take_along_axis(products, top, axis=1)
                 rows[who] = np.take_along_axis(places, top, axis=1)
                 return

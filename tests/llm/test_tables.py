@@ -63,3 +63,11 @@ def test_small_payloads_stay_responses(spark, tmp_path):
     pages = spark.createDataFrame([(1, "u", "ab"), (2, "u", "ab")], "page_id long, url string, html string")
     archives = warc.normalise(warc.write_archives(pages, str(tmp_path), smallest=3))
     assert {r.record_type for r in warc.read_archives(archives).collect()} == {"response"}
+
+
+def test_of_many_different_vectors_with_equal_product_the_smallest_ids_are_nearest(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "LEAF", 16)
+    ids = [(i * 137) % 400 + 1 for i in range(400)]
+    rows = [(0, [1.0, 0.0, 0.0]), *[(v, [1.0, float(i % 20), float(i // 20)]) for i, v in enumerate(ids)]]
+    found = vectors.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0)
+    assert [r.vec_id for r in found.orderBy("rank").collect()] == list(range(1, 21))
