@@ -74,20 +74,22 @@ def _cache_dir() -> Path:
     return d
 
 
-def build_jar() -> str:
-    """Compile the adapter if needed and return the path of its jar."""
+def build_jar(source: Path = _JAVA_SOURCE) -> str:
+    """Compile a Java source if needed and return the path of its jar.
+
+    ``GEODISSOLVE_JAR``, if set, must hold the classes of every Java source of the package.
+    """
     preset = os.environ.get("GEODISSOLVE_JAR")
     if preset:
         return preset
-    source = _JAVA_SOURCE.read_bytes()
-    digest = hashlib.sha256(source).hexdigest()[:16]
+    digest = hashlib.sha256(source.read_bytes()).hexdigest()[:16]
     jar = _cache_dir() / f"geodissolve-{digest}.jar"
     if jar.exists():
         return str(jar)
     classes = Path(tempfile.mkdtemp(prefix="geodissolve-classes-", dir=_cache_dir()))
     cp = os.pathsep.join(_spark_jars())
     subprocess.run(
-        ["javac", "-nowarn", "-source", "17", "-target", "17", "-cp", cp, "-d", str(classes), str(_JAVA_SOURCE)],
+        ["javac", "-nowarn", "-source", "17", "-target", "17", "-cp", cp, "-d", str(classes), str(source)],
         check=True,
         capture_output=True,
     )
@@ -126,6 +128,16 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(sc.applicationId)
 
 
+def register_java_functions(spark: SparkSession, source: Path, functions: list[tuple[str, str, str]]) -> None:
+    """Compile ``source``, ship it to the executors and register its (SQL name, class, return type)."""
+    with _LOCK:
+        if spark.catalog.functionExists(functions[-1][0]):
+            return
+        spark.sql(f"ADD JAR '{build_jar(source)}'")
+        for name, cls, returned in functions:
+            spark.udf.registerJavaFunction(name, cls, returned)
+
+
 def _load_class(spark: SparkSession, name: str):
     jvm = spark.sparkContext._jvm
     loader = jvm.java.lang.Thread.currentThread().getContextClassLoader()
