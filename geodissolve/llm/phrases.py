@@ -5,6 +5,10 @@ once for each place where it starts, so whatever passes a node leaves it by an e
 there. Counting the edges, and the shorter runs at the ends of pieces, therefore gives every shorter
 count as well: a node has the sum of what starts with it, a pair of words the sum of its nodes, and so on.
 
+A phrase is at most as frequent as its rarest pair of words. So pairs are counted first, by hash, and
+pieces are cut where a pair is too rare. A bitmap of fixed size tells the tasks which pairs may be frequent;
+pairs that fall on the same bit only leave more to count, never less.
+
 Rows go to the task of their node, and from there on each level passes up one row for each shorter run
 and one for each run frequent enough to matter. A chain of edges that all text follows from end to end
 is compacted into one long phrase before phrases are looked up inside longer ones.
@@ -12,9 +16,11 @@ is compacted into one long phrase before phrases are looked up inside longer one
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,33 +28,89 @@ from pyspark.sql import functions as F
 from geodissolve.llm.common import read, ship_package, store
 
 LONGEST = 4
-# Different runs that a task holds before it passes their counts on.
-_HELD = 400_000
+# Different pieces that a task holds before it passes their counts on.
+_HELD = 200_000
+# Size of the bitmap of frequent pairs, as a power of two.
+_BITS = 26
 # A-Z in lower case, tabs as spaces, and the signs that end a piece as line feeds.
 _SIGNS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + b"\n" * 9)
 
 
-def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pairs(lang: str, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts, and a hash of each pair of neighbours in their language.
+
+    Words are hashed by their length and first sixteen bytes. ``data`` begins and ends with blanks.
+    """
+    blank = (data == 32) | (data == 10)
+    edges = np.flatnonzero(blank[1:] != blank[:-1]) + 1
+    starts, length = edges[::2], edges[1::2] - edges[::2]
+    words = length.astype(np.uint64) + np.uint64(zlib.crc32(lang.encode()))
+    for k in range(16):
+        words *= np.uint64(0x9E3779B97F4A7C15)
+        words += np.where(k < length, data[np.minimum(starts + k, len(data) - 1)], 0).astype(np.uint64)
+        words ^= words >> np.uint64(29)
+    return starts, (words[:-1] * np.uint64(0xD6E8FEB86659FD93) + words[1:]) * np.uint64(0xBF58476D1CE4E5B9)
+
+
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray]]:
+    """Texts of one language joined to about a megabyte, with their signs replaced."""
+    held: defaultdict[str, bytearray] = defaultdict(lambda: bytearray(b"\n"))
+    for batch in batches:
+        for lang, text in zip(batch["lang"].to_pylist(), batch["text"], strict=True):
+            held[lang] += text.as_py().translate(_SIGNS) + b"\n"
+            if len(held[lang]) > 1 << 20:
+                yield lang, np.frombuffer(held.pop(lang), np.uint8)
+    for lang, texts in held.items():
+        yield lang, np.frombuffer(texts, np.uint8)
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for lang, data in _texts(batches):
+        starts, pairs = _pairs(lang, data)
+        pieces = np.cumsum(data == 10)[starts]
+        found, n = np.unique(pairs[pieces[1:] == pieces[:-1]], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["pair", "n"])
+
+
+def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
+    """A bitmap of the pairs of words that may occur ``least`` times in a language."""
+    pairs = texts.mapInArrow(_count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("pair").bitwiseAND(F.lit(63)).cast("int"))
+    place = F.shiftrightunsigned("pair", 64 - _BITS + 6).alias("place")
+    rows = pairs.groupBy(place).agg(F.bit_or(bit).alias("bits")).toArrow()  # at most 2**_BITS / 64 rows
+    bitmap = np.zeros(1 << (_BITS - 6), np.int64)
+    bitmap[rows["place"].to_numpy()] = rows["bits"].to_numpy()
+    return bitmap.view(np.uint64)
+
+
+def _cut(lang: str, data: np.ndarray, bitmap: np.ndarray) -> bytes:
+    """The texts with a line feed between words that are rarely neighbours."""
+    starts, pairs = _pairs(lang, data)
+    rare = (bitmap[pairs >> np.uint64(64 - _BITS + 6)] >> (pairs & np.uint64(63))) & np.uint64(1) == 0
+    data = data.copy()
+    data[starts[1:][rare] - 1] = 10
+    return data.tobytes()
+
+
+def _edges(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Each run of four words with its count, and the shorter runs that end a piece, by language."""
     held: defaultdict[str, Counter[bytes]] = defaultdict(Counter)
 
     def passed_on() -> Iterator[pa.RecordBatch]:
-        for lang, counts in held.items():
+        for lang, pieces in held.items():
+            counts: Counter[bytes] = Counter()
+            for piece, n in pieces.items():
+                words = piece.split()
+                for i in range(len(words)):
+                    counts[b" ".join(words[i : i + LONGEST])] += n
             runs = pa.array(list(counts), pa.binary()).cast(pa.string())
             yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(runs)), runs, pa.array(counts.values(), pa.int64())], names=["lang", "run", "n"])
         held.clear()
 
-    for batch in batches:
-        for lang, text in zip(batch["lang"].to_pylist(), batch["text"], strict=True):
-            counts = held[lang]
-            for piece in text.as_py().translate(_SIGNS).split(b"\n"):
-                words = piece.split()
-                if len(words) >= LONGEST:
-                    counts.update(map(b" ".join, zip(*(words[k:] for k in range(LONGEST)), strict=False)))
-                for k in range(1, min(LONGEST, len(words) + 1)):
-                    counts[b" ".join(words[-k:])] += 1
-            if sum(map(len, held.values())) > _HELD:
-                yield from passed_on()
+    for lang, data in _texts(batches):
+        held[lang].update(_cut(lang, data, bitmap).split(b"\n"))
+        if sum(map(len, held.values())) > _HELD:
+            yield from passed_on()
     yield from passed_on()
 
 
@@ -64,7 +126,9 @@ def count_phrases(docs: DataFrame, least: int) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").cast("binary").alias("text"))
-    rows = texts.where("text is not null").mapInArrow(_edges, "lang string, run string, n long")
+    texts = texts.where("text is not null")
+    bitmap = docs.sparkSession.sparkContext.broadcast(frequent_pairs(texts, least))
+    rows = texts.mapInArrow(lambda batches: _edges(batches, bitmap.value), "lang string, run string, n long")
     rows = rows.select("lang", _first("run", LONGEST - 1).alias("start"), "run", "n").repartition("lang", "start")
     rows = rows.groupBy("lang", "start", "run").agg(F.sum("n").alias("n")).withColumn("kept", F.lit(None).cast("string"))
     for words in range(LONGEST, 0, -1):
