@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +23,20 @@ def fold(column: str, modulus: int) -> Column:
     return F.crc32(F.col(column).cast("string").cast("binary")) % modulus
 
 
+def slices(batch: pa.RecordBatch, rows: int = 2000, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into parts of at most so many rows and, but for single rows, bytes of text."""
+    lengths = np.zeros(batch.num_rows, np.int64)
+    for column in batch.columns:
+        if pa.types.is_string(column.type) or pa.types.is_binary(column.type):
+            lengths += pc.binary_length(column).fill_null(0).to_numpy()
+    ends, start = np.cumsum(lengths), 0
+    while start < batch.num_rows:
+        room = size + (ends[start - 1] if start else 0)
+        end = min(start + rows, max(start + 1, int(np.searchsorted(ends, room, side="right"))))
+        yield batch.slice(start, end - start)
+        start = end
+
+
 def add_columns(
     df: DataFrame, fn: Callable[[pa.RecordBatch], list[pa.Array]], added: Sequence[T.StructField]
 ) -> DataFrame:
@@ -36,8 +51,7 @@ def add_columns(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 2000):
-                part = batch.slice(at, 2000)
+            for part in slices(batch):
                 yield pa.RecordBatch.from_arrays([*part.columns, *fn(part)], names=columns)
 
     return df.mapInArrow(run, T.StructType([*df.schema.fields, *added]))

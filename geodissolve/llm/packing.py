@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from geodissolve.llm.common import add_columns, read, ship_package, store
+from geodissolve.llm.common import add_columns, read, ship_package, slices, store
 from geodissolve.llm.tokens import WordEncoder, encoder, lists
 
 CAPACITY = 4096
@@ -45,9 +45,8 @@ def cut_into_pieces(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer_path, lambda: tokenizers.Tokenizer.from_str(shared.value), WordEncoder)
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
+            for part in slices(batch, rows=500):
                 rows, parts = [], []
-                part = batch.slice(at, 500)
                 for doc_id, found in zip(part["doc_id"].to_pylist(), encode(part["text"].to_pylist()), strict=True):
                     ids = np.append(found, end).astype("<u4")
                     for piece, start in enumerate(range(0, len(ids), capacity)):

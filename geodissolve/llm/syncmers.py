@@ -115,16 +115,27 @@ def _with_next(docs: DataFrame) -> DataFrame:
     after the last is the first.
     """
     ranges = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cuts = docs.approxQuantile("doc_id", [i / ranges for i in range(ranges)], 0.2 / ranges) if docs.columns else []
-    first = docs.agg(F.min("doc_id")).first()[0]
-    cuts = np.unique(np.array([first or 0, *cuts], np.int64))
-
-    @F.pandas_udf("array<int>")
-    def places(ids):
-        value = ids.fillna(int(cuts[0])).to_numpy(np.int64)
-        own = np.maximum(np.searchsorted(cuts, value, side="right") - 1, 0)
-        leads = (cuts[own] == value) & ids.notna().to_numpy()
-        return ids.__class__([[int(o), int((o - 1) % len(cuts))] if lead else [int(o)] for o, lead in zip(own, leads, strict=True)], dtype=object)
+    # Percentiles are doubles, which skip large ids; the smallest id of each range is exact.
+    steps = [i / ranges for i in range(ranges)]
+    rough = docs.agg(F.percentile_approx("doc_id", steps, 10 * ranges)).first()[0]
+    rough = np.unique(np.array(rough or [0], np.int64))
+
+    def own_range(ids: pa.Array, starts: np.ndarray) -> np.ndarray:
+        value = ids.fill_null(int(starts[0])).to_numpy(zero_copy_only=False)
+        return np.maximum(np.searchsorted(starts, value, side="right") - 1, 0)
+
+    @F.arrow_udf("long")
+    def roughly(ids: pa.Array) -> pa.Array:
+        return pa.array(own_range(ids, rough))
+
+    smallest = docs.where("doc_id is not null").groupBy(roughly("doc_id").alias("part")).agg(F.min("doc_id").alias("start")).collect()
+    cuts = np.unique(np.array([r.start for r in smallest] or [0], np.int64))
+
+    @F.arrow_udf("array<long>")
+    def places(ids: pa.Array) -> pa.Array:
+        own = own_range(ids, cuts)
+        leads = ids.is_valid().to_numpy(zero_copy_only=False) & (cuts[own] == ids.fill_null(0).to_numpy(zero_copy_only=False))
+        return pa.array([[o, (o - 1) % len(cuts)] if lead else [o] for o, lead in zip(own.tolist(), leads, strict=True)], pa.list_(pa.int64()))
 
     dealt = docs.select("doc_id", "text", F.posexplode(places("doc_id")).alias("ahead", "part"))
     return dealt.repartition("part").sortWithinPartitions("part", "ahead", "doc_id")

@@ -36,8 +36,10 @@ UNUSUAL = re.compile(r"[^\x00-\u017f\u2010-\u2027\u2030-\u205e]")
 _LETTERS = "a-z" + "".join(c for c in map(chr, range(0x80, 0x180)) if c.isalpha())
 _NUMBERS = "0-9\xb2\xb3\xb9\xbc-\xbe"
 WORDS = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTERS}]+|[{_NUMBERS}]|[^{_LETTERS}{_NUMBERS}{_SPACE}]+")
-# Runs up to this length are remembered, this many of them in a task.
-_SHORT, _REMEMBERED = 64, 500_000
+# Runs up to this length are remembered, this many of them in a process: 30 MB at most.
+_SHORT, _REMEMBERED = 64, 100_000
+# Runs that are encoded at once; the library needs several kilobytes for each.
+_AT_ONCE = 1000
 
 
 def byte_characters() -> dict[int, str]:
@@ -77,6 +79,11 @@ def byte_tokenizer(ranks: dict[bytes, int]) -> tokenizers.Tokenizer:
     return made
 
 
+def _remembered(ids: dict[str, bytes], held: int) -> dict[str, bytes]:
+    """Short runs to remember beside those held; the ones seen first tend to be the most frequent."""
+    return dict(islice(((run, i) for run, i in ids.items() if len(run) <= _SHORT), max(0, _REMEMBERED - held)))
+
+
 class Encoder:
     """Ids of texts, with the runs seen so far remembered."""
 
@@ -86,19 +93,21 @@ class Encoder:
         self.known: dict[str, bytes] = {}
 
     def _encode(self, runs: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(runs, add_special_tokens=False)
-        return [array("I", e.ids).tobytes() for e in found]
+        ids: list[bytes] = []
+        for at in range(0, len(runs), _AT_ONCE):
+            found = self.tokenizer.encode_batch_fast(runs[at : at + _AT_ONCE], add_special_tokens=False)
+            ids += [array("I", e.ids).tobytes() for e in found]
+        return ids
 
     def __call__(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text; none for a null or empty one."""
-        if len(self.known) > _REMEMBERED:  # keep those seen first: they tend to be the most frequent
-            self.known = dict(islice(self.known.items(), _REMEMBERED // 2))
         rows = [RUNS.findall(t or "") for t in texts]
         new = [r for r in set().union(*rows) if r not in self.known]
         ids = dict(zip(new, self._encode(new), strict=True)) if new else {}
-        self.known.update((r, i) for r, i in ids.items() if len(r) <= _SHORT)
-        known = ChainMap(self.known, ids) if any(len(r) > _SHORT for r in ids) else self.known
-        return [np.frombuffer(b"".join(map(known.__getitem__, runs)), np.uint32) for runs in rows]
+        known = ChainMap(self.known, ids) if ids else self.known
+        encoded = [np.frombuffer(b"".join(map(known.__getitem__, runs)), np.uint32) for runs in rows]
+        self.known.update(_remembered(ids, len(self.known)))
+        return encoded
 
 
 class WordEncoder(Encoder):
@@ -132,14 +141,14 @@ class WordEncoder(Encoder):
 
     def __call__(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text; none for a null or empty one."""
-        if len(self.words) > _REMEMBERED:
-            self.words = dict(islice(self.words.items(), _REMEMBERED // 2))
         rows = {i: WORDS.findall(t.lower()) for i, t in enumerate(texts) if t and not UNUSUAL.search(t)}
         new = [w for w in set().union(*rows.values()) if w not in self.words]
-        ids = self._encode_words(new) if new else {}
-        self.words.update((w, i) for w, i in ids.items() if len(w) <= _SHORT)
-        known = ChainMap(self.words, ids) if any(len(w) > _SHORT for w in new) else self.words
+        ids: dict[str, bytes] = {}
+        for at in range(0, len(new), _AT_ONCE):
+            ids |= self._encode_words(new[at : at + _AT_ONCE])
+        known = ChainMap(self.words, ids) if ids else self.words
         done = {i: np.frombuffer(b"".join(map(known.__getitem__, words)), np.uint32) for i, words in rows.items()}
+        self.words.update(_remembered(ids, len(self.words)))
         others = [i for i in range(len(texts)) if i not in done]
         done.update(zip(others, super().__call__([texts[i] for i in others]), strict=True))
         return [done[i] for i in range(len(texts))]
