@@ -137,18 +137,34 @@ def envelope(g: ColumnOrName) -> Column:
     return _call("geo_envelope", g)
 
 
-def interior_xy(g: ColumnOrName) -> Column:
-    """array(x, y) of a point inside the shape."""
-    return _call("geo_interior_xy", g)
+def from_mercator(g: ColumnOrName) -> Column:
+    """Turn every vertex from spherical Mercator metres (EPSG:3857) into longitude/latitude."""
+    return _call("geo_from_mercator", g)
 
 
-def union_agg(g: ColumnOrName) -> Column:
+def intersection(a: ColumnOrName, b: ColumnOrName) -> Column:
+    """The ground that two valid shapes share, as MultiPolygon; empty if they only touch."""
+    return _call("geo_intersection", a, b)
+
+
+def cells(g: ColumnOrName, size: float) -> Column:
+    """A valid shape cut along a grid: array of (cell_x, cell_y, piece), one for each cell it covers."""
+    return _call("geo_cells", g, F.lit(float(size)))
+
+
+def gaps(g: ColumnOrName, distance: float) -> Column:
+    """What growing by ``distance`` and shrinking back adds to a valid shape: an array of connected pieces."""
+    return _call("geo_gaps", g, F.lit(float(distance)))
+
+
+def union_agg(g: ColumnOrName, parts: bool = False) -> Column:
     """Aggregate: point-set union of a group's shapes as one MultiPolygon.
 
     NULL, empty and unparseable shapes contribute nothing; a group without a
-    usable shape gives NULL. Has a partial (map-side) phase.
+    usable shape gives NULL. Has a partial (map-side) phase. With ``parts``, shapes are
+    taken to be valid, as the results of earlier unions are.
     """
-    return F.call_function("geo_union_agg", _c(g))
+    return F.call_function("geo_union_parts_agg" if parts else "geo_union_agg", _c(g))
 
 
 def intersects(a: ColumnOrName, b: ColumnOrName) -> Column:

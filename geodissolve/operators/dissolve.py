@@ -57,10 +57,10 @@ def dissolve(
         cur = cur.withColumn("_env", G.envelope("_g"))
         for i, size in enumerate(levels):
             cur = cur.withColumn("_cell", _cell(F.col("_env"), size))
-            cur = cur.groupBy(*keys, "_cell").agg(G.union_agg("_g").alias("_g"))
+            cur = cur.groupBy(*keys, "_cell").agg(G.union_agg("_g", parts=i > 0).alias("_g"))
             if i + 1 < len(levels):
                 cur = cur.drop("_cell").withColumn("_env", G.envelope("_g"))
-    return cur.groupBy(*keys).agg(G.union_agg("_g").alias(out))
+    return cur.groupBy(*keys).agg(G.union_agg("_g", parts=bool(levels)).alias(out))
 
 
 def dissolve_clean(df: DataFrame, keys: Sequence[str], g: str = "wkb_geometry", **kw) -> DataFrame:

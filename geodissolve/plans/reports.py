@@ -7,13 +7,14 @@ that holds a few rows per run and does not grow with the parcel data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geodissolve.functions import geometry as G
 from geodissolve.operators import history as H
 from geodissolve.operators import relational as R
 from geodissolve.operators import stats as S
+from geodissolve.operators.versions import latest_versions
 from geodissolve.plans import products as P
 from geodissolve.plans.context import Build
 
@@ -161,6 +162,70 @@ def agency_acreage_positional(spark: SparkSession, folder: str) -> DataFrame:
     return S.agency_acreage_positional(b.view_rows, _named(b))
 
 
+def _yearly_changes(holdings: DataFrame, first_year: int) -> DataFrame:
+    """What each year adds to and takes from each unit, from the versions of its holdings.
+
+    A version counts from its year until the year of the next one; a missing edit time is the first year.
+    So every version is measured once, however many years it lasts. Acres come as stored, and repaired
+    and rounded as in the holdings view, with the number of holdings that have any.
+    """
+    dated = holdings.withColumn("year", F.coalesce(F.year("edited_at"), F.lit(first_year)))
+    last = latest_versions(dated, ["holding_id", "year"], "edited_at")
+    until = F.lead("year").over(Window.partitionBy("holding_id").orderBy("year"))
+    measured = last.select(
+        "unit_id",
+        "year",
+        until.alias("until"),
+        G.unrounded_acres("wkb_geometry").alias("stored"),
+        G.acres(G.repair_invalid("wkb_geometry")).alias("viewed"),
+    )
+    turn = F.array(F.struct(F.col("year"), F.lit(1).alias("sign")), F.struct(F.col("until").alias("year"), F.lit(-1).alias("sign")))
+    turns = measured.select("unit_id", "stored", "viewed", F.inline(turn)).where("year is not null")
+
+    def total(c: str) -> list[Column]:
+        return [F.sum(F.col("sign") * F.col(c)).alias(c), F.sum(F.when(F.col(c).isNotNull(), F.col("sign"))).alias(f"{c}_rows")]
+
+    return turns.groupBy("unit_id", "year").agg(F.sum("sign").alias("holdings"), *total("stored"), *total("viewed"))
+
+
+def yearly_history(holdings: DataFrame, unit_attrs: DataFrame, agencies: DataFrame) -> DataFrame:
+    """The acreage history at the end of each year from the first to the last edit, from all versions of the holdings.
+
+    Units and agencies count as they are today. Sums are rounded once, half away from zero; NULL when no row counts.
+    """
+    first, last = holdings.agg(F.min(F.year("edited_at")), F.max(F.year("edited_at"))).first()
+    changes = _yearly_changes(holdings, first or 0)
+    attrs = unit_attrs.select("unit_id", F.lower(F.trim("access_typ")).alias("access"), F.col("mng_ag_id").alias("agncy_id"))
+    # Rows of the holdings view: a unit listed twice counts twice, one that is not listed counts without attributes.
+    viewed = changes.join(attrs, "unit_id", "left").join(agencies.select("agncy_id", "agncy_lev"), "agncy_id", "left")
+    classes = {c: F.col("access") == value for c, value in S.ACCESS_CLASSES.items()}
+    classes["unknown_access"] = ~F.coalesce(F.col("access").isin([v for c, v in S.ACCESS_CLASSES.items() if c != "unknown_access"]), F.lit(False))
+    classes |= {c: F.col("agncy_lev") == value for c, value in S.AGENCY_LEVELS.items()}
+    sums = [F.sum(F.when(rule, F.col(x))).alias(y) for c, rule in classes.items() for x, y in (("viewed", c), ("viewed_rows", f"{c}_rows"))]
+    whole = changes.groupBy("year").agg(
+        F.sum("holdings").alias("holding_count"), F.sum("stored").alias("total_acres"), F.sum("stored_rows").alias("total_acres_rows")
+    )
+    years = holdings.sparkSession.range(first or 0, (last or -1) + 1).select(F.col("id").cast("int").alias("year"))
+    yearly = years.join(whole, "year", "left").join(viewed.groupBy("year").agg(*sums), "year", "left")
+    so_far = Window.orderBy("year").rowsBetween(Window.unboundedPreceding, 0)  # one row a year
+
+    def state(c: str) -> Column:
+        return F.when(F.sum(f"{c}_rows").over(so_far) > 0, S.round_half_away(F.sum(c).over(so_far))).alias(c)
+
+    return yearly.select(
+        F.expr("make_timestamp_ntz(year, 12, 31, 23, 59, 59)").alias("stats_date"),
+        state("total_acres"),
+        F.sum("holding_count").over(so_far).alias("holding_count"),
+        *map(state, classes),
+    )
+
+
+def backfill_yearly_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Acreage and access and agency-level columns for every year that holdings were edited in."""
+    t = Build(spark, folder).tables
+    return yearly_history(t.holdings, t.unit_attrs, t.agencies)
+
+
 def history_compact_runs(spark: SparkSession, folder: str) -> DataFrame:
     """One merged history row per run."""
     return H.compact_runs(Build(spark, folder).tables.stats_history)

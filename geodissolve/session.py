@@ -47,17 +47,18 @@ SCALAR_FUNCTIONS = [
     ("geo_area_3310", "Area3310", "double"),
     ("geo_acres_raw", "Acres", "double"),
     ("geo_transform_3310", "Transform3310", "binary"),
+    ("geo_from_mercator", "FromMercator", "binary"),
+    ("geo_intersection", "Intersection", "binary"),
+    ("geo_cells", "Cells", "array<struct<cell_x:bigint,cell_y:bigint,piece:binary>>"),
+    ("geo_gaps", "Gaps", "array<binary>"),
     ("geo_envelope", "Envelope4", "array<double>"),
-    ("geo_interior_xy", "InteriorXY", "array<double>"),
-    ("geo_part_components", "PartComponents", "array<int>"),
-    ("geo_part_containing", "PartContaining", "int"),
     ("geo_intersects", "Intersects", "boolean"),
-    ("geo_part_n", "PartN", "binary"),
     ("geo_shp_polygon", "ShpPolygon", "binary"),
     ("geo_from_shp_polygon", "FromShpPolygon", "binary"),
 ]
 
-UNION_AGGREGATE = "geo_union_agg"
+# SQL name and adapter class of each aggregate.
+AGGREGATES = {"geo_union_agg": "UnionAgg", "geo_union_parts_agg": "UnionPartsAgg"}
 
 
 def _spark_jars() -> list[str]:
@@ -144,14 +145,13 @@ def _load_class(spark: SparkSession, name: str):
     return jvm.java.lang.Class.forName(name, True, loader)
 
 
-def _register_union(spark: SparkSession) -> None:
+def _register_aggregates(spark: SparkSession) -> None:
     jvm = spark.sparkContext._jvm
     gateway = spark.sparkContext._gateway
-    cls = _load_class(spark, "geodissolve.jvm.Geo$UnionAgg")
-    ctor = cls.getDeclaredConstructor(gateway.new_array(jvm.java.lang.Class, 0))
-    agg = ctor.newInstance(gateway.new_array(jvm.java.lang.Object, 0))
-    udaf = jvm.org.apache.spark.sql.functions.udaf(agg, jvm.org.apache.spark.sql.Encoders.BINARY())
-    spark._jsparkSession.udf().register(UNION_AGGREGATE, udaf)
+    for name, cls in AGGREGATES.items():
+        ctor = _load_class(spark, f"geodissolve.jvm.Geo${cls}").getDeclaredConstructor(gateway.new_array(jvm.java.lang.Class, 0))
+        agg = ctor.newInstance(gateway.new_array(jvm.java.lang.Object, 0))
+        spark._jsparkSession.udf().register(name, jvm.org.apache.spark.sql.functions.udaf(agg, jvm.org.apache.spark.sql.Encoders.BINARY()))
 
 
 def register_sql_functions(spark: SparkSession) -> SparkSession:
@@ -169,7 +169,7 @@ def register_sql_functions(spark: SparkSession) -> SparkSession:
         ship_package(spark)
         for name, cls, rtype in SCALAR_FUNCTIONS:
             spark.udf.registerJavaFunction(name, f"geodissolve.jvm.Geo${cls}", rtype)
-        _register_union(spark)
+        _register_aggregates(spark)
         # Acreage as stored by the products: EPSG:3310 area over the US survey acre, decimal(15,3).
         spark.sql(
             "CREATE OR REPLACE TEMPORARY FUNCTION geo_acres(g BINARY) RETURNS DECIMAL(15,3) "

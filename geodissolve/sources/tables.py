@@ -115,6 +115,15 @@ PARCEL_UPLOADS = T.StructType(
     ]
 )
 
+UPLOAD_ARCHIVES = T.StructType(
+    [
+        T.StructField("upload_id", T.LongType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("archive", T.BinaryType()),
+        T.StructField("loaded_at", T.TimestampNTZType()),
+    ]
+)
+
 SCHEMAS = {
     "holdings": HOLDINGS,
     "unit_attrs": UNIT_ATTRS,
@@ -123,6 +132,7 @@ SCHEMAS = {
     "park_names": PARK_NAMES,
     "stats_history": STATS_HISTORY,
     "parcel_uploads": PARCEL_UPLOADS,
+    "upload_archives": UPLOAD_ARCHIVES,
 }
 
 
@@ -145,7 +155,7 @@ def read_table(spark: SparkSession, source: str, name: str | None = None, option
 
 
 # Tables whose rows carry heavy per-row geometry work, with the key to spread them by.
-SPREAD_KEYS = {"holdings": "holding_id", "parcel_uploads": "record_no"}
+SPREAD_KEYS = {"holdings": "holding_id", "parcel_uploads": "record_no", "upload_archives": "upload_id"}
 
 
 def spread(df: DataFrame, key: str) -> DataFrame:
@@ -209,12 +219,12 @@ def new_workspace(spark: SparkSession, label: str = "run") -> str:
     return path
 
 
-def versions(spark: SparkSession, path: str) -> list[str]:
+def versions(spark: SparkSession, path: str, prefix: str = "v") -> list[str]:
     """Folders of the complete versions of the table at ``path``, oldest first.
 
     Spark writes the marker file last, so a version that a stopped run left half written is not among them.
     """
-    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/v*/_SUCCESS")
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{prefix}*/_SUCCESS")
     files = marker.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marker)
     return sorted(f.getPath().getParent().toString() for f in files or [])
 
@@ -227,6 +237,28 @@ def read_current(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(found[-1])
 
 
+def _next_version(spark: SparkSession, path: str, prefix: str = "v") -> str:
+    found = versions(spark, path, prefix)
+    number = int(found[-1].rsplit(f"/{prefix}", 1)[1].split("-")[0]) + 1 if found else 1
+    return f"{path}/{prefix}{number:08d}-{uuid.uuid4().hex[:8]}"
+
+
+def append_rows(df: DataFrame, path: str) -> DataFrame:
+    """Add rows to the table kept at ``path`` in parts, and read the whole table back.
+
+    Every call writes a part of its own, which counts once it is complete. A stopped run therefore adds
+    nothing, and rows written earlier are never touched. One writer at a time.
+    """
+    df.write.parquet(_next_version(df.sparkSession, path, "part="))
+    return read_appended(df.sparkSession, path, df.schema)
+
+
+def read_appended(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All rows of the complete parts of the table that ``append_rows`` keeps at ``path``; none if there is no part."""
+    found = versions(spark, path, "part=")
+    return spark.read.schema(schema).parquet(*found) if found else spark.createDataFrame([], schema)
+
+
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` in full and read it back.
 
@@ -234,9 +266,6 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     read the version before, and nothing is deleted. Reading back cuts the lineage, so later steps
     reuse the written rows instead of recomputing the geometry work.
     """
-    spark = df.sparkSession
-    found = versions(spark, path)
-    number = int(found[-1].rsplit("/v", 1)[1].split("-")[0]) + 1 if found else 1
-    version = f"{path}/v{number:08d}-{uuid.uuid4().hex[:8]}"
+    version = _next_version(df.sparkSession, path)
     df.write.parquet(version)
-    return spark.read.schema(df.schema).parquet(version)
+    return df.sparkSession.read.schema(df.schema).parquet(version)

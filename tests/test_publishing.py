@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from geodissolve.plans import catalog
 from geodissolve.plans.context import Build
-from geodissolve.plans.nightly import publish
+from geodissolve.plans.nightly import append_history_table, publish
 from geodissolve.sources.tables import read_current, replace_table
 from shapes import polygon, rect
 
@@ -31,6 +31,26 @@ def test_a_table_may_be_replaced_by_rows_of_itself(spark, tmp_path):
     assert sorted(r.id for r in read_current(spark, path).collect()) == [3, 4]
 
 
+def test_a_stopped_run_loses_no_history(spark, sf0001, tmp_path):
+    base = Build(spark, sf0001).tables.stats_history
+    row = base.limit(1).withColumn("stats_date", F.lit("2031-01-01 00:00:00").cast("timestamp_ntz"))
+    later = row.withColumn("stats_date", F.lit("2031-01-02 00:00:00").cast("timestamp_ntz"))
+    path = tmp_path / "history"
+
+    def stop_while_writing(name):
+        """Leave what a run leaves that stops before its part is complete."""
+        (path / name / "_temporary").mkdir(parents=True)
+        (path / name / "part-00000.parquet").write_bytes(b"PAR1")
+
+    stop_while_writing("part=00000001-first")
+    assert append_history_table(base, row, str(path)).count() == base.count() + 1
+    stop_while_writing("part=00000003-next")
+    for _ in range(2):
+        found = append_history_table(base, later, str(path))
+        assert found.count() == base.count() + 2
+    assert found.exceptAll(base).count() == 2
+
+
 def _tables(spark, tmp_path):
     shape, at = polygon(rect(-120, 37, 0.01, 0.01)), dt.datetime(2024, 1, 1)
     tables = {
