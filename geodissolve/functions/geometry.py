@@ -147,6 +147,16 @@ def intersection(a: ColumnOrName, b: ColumnOrName) -> Column:
     return _call("geo_intersection", a, b)
 
 
+def near(a: ColumnOrName, b: ColumnOrName, distance: float) -> Column:
+    """True when the shapes share a point or lie less than ``distance`` apart; false if either is empty."""
+    return _call("geo_near", a, b, F.lit(float(distance)))
+
+
+def alike(a: ColumnOrName, b: ColumnOrName, distance: float) -> Column:
+    """True when no point of either valid shape lies farther than ``distance`` from the other; false if one is empty."""
+    return _call("geo_alike", a, b, F.lit(float(distance)))
+
+
 def cells(g: ColumnOrName, size: float) -> Column:
     """A valid shape cut along a grid: array of (cell_x, cell_y, piece), one for each cell it covers."""
     return _call("geo_cells", g, F.lit(float(size)))

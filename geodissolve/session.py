@@ -49,10 +49,13 @@ SCALAR_FUNCTIONS = [
     ("geo_transform_3310", "Transform3310", "binary"),
     ("geo_from_mercator", "FromMercator", "binary"),
     ("geo_intersection", "Intersection", "binary"),
+    ("geo_near", "Near", "boolean"),
+    ("geo_alike", "Alike", "boolean"),
     ("geo_cells", "Cells", "array<struct<cell_x:bigint,cell_y:bigint,piece:binary>>"),
     ("geo_gaps", "Gaps", "array<binary>"),
     ("geo_envelope", "Envelope4", "array<double>"),
     ("geo_intersects", "Intersects", "boolean"),
+    ("geo_write_file", "WriteFile", "bigint"),
     ("geo_shp_polygon", "ShpPolygon", "binary"),
     ("geo_from_shp_polygon", "FromShpPolygon", "binary"),
 ]

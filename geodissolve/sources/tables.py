@@ -237,7 +237,8 @@ def read_current(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(found[-1])
 
 
-def _next_version(spark: SparkSession, path: str, prefix: str = "v") -> str:
+def next_version(spark: SparkSession, path: str, prefix: str = "v") -> str:
+    """A folder for the next version of the table at ``path``."""
     found = versions(spark, path, prefix)
     number = int(found[-1].rsplit(f"/{prefix}", 1)[1].split("-")[0]) + 1 if found else 1
     return f"{path}/{prefix}{number:08d}-{uuid.uuid4().hex[:8]}"
@@ -249,7 +250,7 @@ def append_rows(df: DataFrame, path: str) -> DataFrame:
     Every call writes a part of its own, which counts once it is complete. A stopped run therefore adds
     nothing, and rows written earlier are never touched. One writer at a time.
     """
-    df.write.parquet(_next_version(df.sparkSession, path, "part="))
+    df.write.parquet(next_version(df.sparkSession, path, "part="))
     return read_appended(df.sparkSession, path, df.schema)
 
 
@@ -266,6 +267,6 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     read the version before, and nothing is deleted. Reading back cuts the lineage, so later steps
     reuse the written rows instead of recomputing the geometry work.
     """
-    version = _next_version(df.sparkSession, path)
+    version = next_version(df.sparkSession, path)
     df.write.parquet(version)
     return df.sparkSession.read.schema(df.schema).parquet(version)

@@ -7,15 +7,14 @@ only the (unit_id, cff) groups the batch touches, before and after the
 merge, are dissolved again and replaced in the stored unit table.
 
 State lives in a folder shared by the cluster. Every batch writes its
-tables into new folders named by batch id and attempt, then moves a small
-commit file forward; a replayed batch starts again from the last committed
+tables into new folders named by batch id and attempt, then adds a small
+commit file that names them; a replayed batch starts again from the last committed
 state, so a restart after a stop neither loses nor double-counts rows.
 """
 
 from __future__ import annotations
 
 import json
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,18 +36,14 @@ class UnitAcreageState:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = exports.local_path(folder)
-        os.makedirs(self.folder, exist_ok=True)
-
-    def _commit_file(self) -> str:
-        return os.path.join(self.folder, "COMMITTED")
+        self.folder = folder.rstrip("/")
 
     def committed(self) -> dict:
-        try:
-            with open(self._commit_file()) as f:
-                return json.load(f)
-        except FileNotFoundError:
+        """What the newest commit names; its file appears at once, so a stopped commit doesn't count."""
+        commits = exports.file_names(f"{self.folder}/commits/*.json")
+        if not commits:
             return {"batch": -1, "current": None, "units": None}
+        return json.loads("".join(r.value for r in self.spark.read.text(commits[-1]).collect()))
 
     def current(self) -> DataFrame:
         c = self.committed()["current"]
@@ -63,10 +58,8 @@ class UnitAcreageState:
         return self.spark.read.schema(UNIT_ACREAGE).parquet(u)
 
     def commit(self, batch: int, current: str, units: str) -> None:
-        tmp = os.path.join(self.folder, f".COMMITTED.{uuid.uuid4().hex[:8]}")
-        with open(tmp, "w") as f:
-            json.dump({"batch": batch, "current": current, "units": units}, f)
-        os.replace(tmp, self._commit_file())
+        state = {"batch": batch, "current": current, "units": units}
+        exports.write_text(f"{self.folder}/commits/{batch:012d}.json", json.dumps(state))
 
 
 def unit_acreage(current: DataFrame, levels=D.DEFAULT_LEVELS) -> DataFrame:
@@ -96,15 +89,15 @@ def apply_batch(state: UnitAcreageState, batch: DataFrame, batch_id: int, levels
     before = old.join(ids, "holding_id", "left_semi")
     merged_ids = latest_versions(before.unionByName(rows))
     tag = f"{batch_id:06d}-{uuid.uuid4().hex[:8]}"
-    cur_path = os.path.join(state.folder, f"current-{tag}")
-    old.join(ids, "holding_id", "left_anti").unionByName(merged_ids).write.parquet("file://" + cur_path)
-    current = spark.read.schema(HOLDINGS).parquet("file://" + cur_path)
+    cur_path = f"{state.folder}/current-{tag}"
+    old.join(ids, "holding_id", "left_anti").unionByName(merged_ids).write.parquet(cur_path)
+    current = spark.read.schema(HOLDINGS).parquet(cur_path)
     touched = _groups(before).unionByName(_groups(merged_ids)).distinct()
     fresh = unit_acreage(_match(current, touched, "left_semi"), levels)
     units = _match(state.units(), touched, "left_anti").unionByName(fresh)
-    units_path = os.path.join(state.folder, f"units-{tag}")
-    units.write.parquet("file://" + units_path)
-    state.commit(batch_id, "file://" + cur_path, "file://" + units_path)
+    units_path = f"{state.folder}/units-{tag}"
+    units.write.parquet(units_path)
+    state.commit(batch_id, cur_path, units_path)
 
 
 def run_units_stream(
@@ -125,7 +118,7 @@ def run_units_stream(
     stream = reader.parquet(source)
     query = (
         stream.writeStream.foreachBatch(lambda df, bid: apply_batch(state, df, bid, levels))
-        .option("checkpointLocation", os.path.join(state.folder, "checkpoint"))
+        .option("checkpointLocation", f"{state.folder}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )

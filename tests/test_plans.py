@@ -4,10 +4,11 @@ import struct
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from geodissolve.functions import geometry as G
 from geodissolve.plans import catalog, reports
-from geodissolve.sources import shapefile
+from geodissolve.sources import archives, shapefile
 from shapes import BOWTIE, EMPTY_MULTI, polygon, square
 
 
@@ -52,3 +53,23 @@ def test_shapefiles_keep_empty_shapes_large_ids_and_long_text(spark, tmp_path):
     found = {r.id: r for r in back.withColumn("area", G.area("wkb_geometry")).collect()}
     assert {i: r.area for i, r in found.items()} == {2**53 + 1: 0.0, None: None, 3: 1.0}
     assert found[2**53 + 1].name == "é" * 40000
+
+
+def test_plain_shapefiles_hold_what_other_programs_read(spark, tmp_path):
+    texts = ["Peña  Blanca", "ends in spaces  ", "", None, "é" * 200, " x"]
+    rows = spark.createDataFrame([(i, t, polygon(square(0, 0))) for i, t in enumerate(texts)], "id long, name string, wkb_geometry binary")
+    shapefile.write_shapefile(rows, str(tmp_path), "parks", to_3310=False, plain=True)
+    back = shapefile.read_shapefile(spark, str(tmp_path), rows.schema).orderBy("id").collect()
+    assert [r.name for r in back] == ["Peña  Blanca", "ends in spaces", None, None, "é" * 127, " x"]
+    fields = T.StructType([T.StructField("name", T.StringType()), T.StructField("id", T.LongType())])
+    foreign = archives.read_zipped_shapefiles(spark, shapefile.exports.current_version(str(tmp_path)), fields)
+    assert sorted((r.id, r.name) for r in foreign.collect()) == [(r.id, r.name) for r in back]
+    assert {bytes(r.wkb_geometry) for r in foreign.collect()} == {bytes(r.wkb_geometry) for r in back}
+
+
+def test_many_rows_roll_over_to_new_shards(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(shapefile, "SHARD_BYTES", 2000)
+    rows = spark.range(100).select("id", F.lit(polygon(square(0, 0))).alias("wkb_geometry")).coalesce(1)
+    shards = shapefile.write_shapefile(rows, str(tmp_path), "x", to_3310=False)
+    assert shards.count() > 2
+    assert shapefile.read_shapefile(spark, str(tmp_path), rows.schema).select("id").distinct().count() == 100

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from geodissolve.functions import geometry as G
 from geodissolve.plans import catalog, nightly
 from geodissolve.plans.context import Build
-from geodissolve.sources import exports
 
 from shapes import polygon, rect
 
@@ -28,7 +27,7 @@ def test_on_demand_builds_nothing_after_the_product(spark):
     b = Build(spark, folder())
     (row,) = nightly.build_product(b, "units").collect()
     assert row["product"] == "units" and row["rows"] == b.units.count()
-    written = set(os.listdir(exports.local_path(b.workspace)))
+    written = set(os.listdir(b.workspace.removeprefix("file:")))
     assert "units" in written and "superunits" not in written
     assert nightly.build_product(Build(spark, folder()), "nothing").count() == 0
 
