@@ -5,10 +5,12 @@ seven bytes over lower-case words. As Kneser-Ney smoothing asks, an expression c
 different context it follows, not for each time it occurs, so a passage copied a thousand times
 weighs as one. Both models discount their counts and hand the freed mass to one shared backoff, the
 contexts of both classes together. An expression that neither class knows says nothing, and one that
-only toxic text uses says much. Log-likelihood ratios are averaged over short passages of equal
-length, and a document is as toxic as its most toxic passage: one insult in a long text is not
-diluted. A logistic curve, fitted on labelled documents that an earlier model has not seen, turns
-that figure into a probability.
+only toxic text uses says much.
+
+A text has three figures: its whole log-likelihood ratio, normalised by its length; the highest ratio of
+its short passages, so that one insult in a long text is not diluted; and its length, since the more
+passages a clean text has, the higher the highest one is by chance. A logistic curve, fitted on labelled
+documents that an earlier model has not seen, turns them into a probability.
 
 The tables have a fixed size, by hash, so the model does not grow with the corpus.
 """
@@ -33,17 +35,18 @@ PASSAGE = 4
 LABELLED = 200_000
 DISCOUNT = 0.75
 _OVERLAP = GRAM + PASSAGE
-# The calibration curve is fitted on counts per step of this width, within these bounds.
-_STEP, _LOW, _HIGH = 0.05, -10.0, 10.0
 
 
 @dataclass
 class ToxicityModel:
-    """Log-likelihood ratio of each bucket, and the calibration curve."""
+    """Log-likelihood ratio of each bucket, and the weights of a text's figures, a constant last.
+
+    ``share`` is the part of labelled texts that are toxic, the score of a text too short to say anything.
+    """
 
     ratios: np.ndarray
-    slope: float = 1.0
-    bias: float = -3.0
+    weights: tuple[float, ...] = (0.0, 1.0, 0.0, -3.0)
+    share: float = 0.0
 
 
 def _distinct(masks: np.ndarray) -> np.ndarray:
@@ -63,19 +66,26 @@ def _ratios(toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
     return (logs[0] - logs[1]).astype(np.float32)
 
 
-def most_toxic_passages(texts: list[str | None], ratios: np.ndarray) -> np.ndarray:
-    """For each text, the highest mean log-likelihood ratio of its passages; 0 for empty texts."""
-    out = np.full(len(texts), -np.inf)
+def figures(texts: list[str | None], ratios: np.ndarray) -> np.ndarray:
+    """For each text, its mean log-likelihood ratio, the highest one of its passages, and the logarithm of its length.
+
+    Empty texts have zeros.
+    """
+    total, places, best = np.zeros(len(texts)), np.zeros(len(texts)), np.full(len(texts), -np.inf)
     for data, starts, owners, _ in blocks([word_bytes(t) for t in texts], _OVERLAP):
         value = ratios[hash_grams(data, GRAM, BITS)]
-        value[(data == 0)[: len(value)]] = 0
-        for k in range(1, GRAM):
-            value[(data == 0)[k : k + len(value)]] = 0
+        whole = np.ones(len(value), bool)
+        for k in range(GRAM):
+            whole &= (data != 0)[k : k + len(value)]
+        value[~whole] = 0
         sums = np.concatenate([[0.0], np.cumsum(value, dtype=np.float64)])
         means = np.zeros(len(data))
         means[: max(0, len(sums) - PASSAGE)] = (sums[PASSAGE:] - sums[:-PASSAGE]) / PASSAGE
-        np.maximum.at(out, owners, np.maximum.reduceat(means, starts))
-    return np.where(np.isfinite(out), out, 0.0)
+        np.maximum.at(best, owners, np.maximum.reduceat(means, starts))
+        inside = np.minimum(np.append(starts, len(data)), len(value))
+        np.add.at(total, owners, np.diff(sums[inside]))
+        np.add.at(places, owners, np.diff(np.concatenate([[0], np.cumsum(whole)])[inside]))
+    return np.stack([total / np.maximum(places, 1), np.where(np.isfinite(best), best, 0.0), np.log1p(places)], axis=1)
 
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,19 +115,28 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in rows], names=["bucket", "kind", "contexts"])
 
 
-def _curve(x: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> tuple[float, float]:
-    """Slope and bias of a logistic curve through counts at ``x``, by Newton steps with a weak prior."""
-    w, prior, weight = np.array([1.0, -2.0]), np.array([1.0, -2.0]), np.array([0.05, 0.05])
-    design = np.stack([x, np.ones_like(x)])
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(w @ design, -30, 30)))
-        gradient = design @ (toxic - (toxic + ordinary) * p) - weight * (w - prior)
-        hessian = (design * ((toxic + ordinary) * p * (1 - p))) @ design.T + np.diag(weight)
-        step = np.linalg.solve(hessian, gradient)
-        w = w + np.clip(step, -2, 2)
-        if np.abs(step).max() < 1e-6:
-            break
-    return float(max(w[0], 1e-3)), float(w[1])
+def _weights(rows: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:
+    """Weights of a logistic curve through labelled rows of figures, by Newton steps with a weak prior.
+
+    Higher ratios may only speak for a toxic text and length only against it. A figure that comes out the other
+    way, as when the labelled toxic texts happen to be longer, is left out.
+    """
+    middle, spread = rows.mean(axis=0), rows.std(axis=0) + 1e-6
+    design = np.column_stack([(rows - middle) / spread, np.ones(len(rows))])
+    prior, signs = np.diag([0.5, 0.5, 0.5, 0.05]), np.array([1, 1, -1])
+    while True:
+        w = np.array([0.0, 1.0, 0.0, -2.0])
+        for _ in range(50):
+            p = 1 / (1 + np.exp(-np.clip(design @ w, -30, 30)))
+            step = np.linalg.solve((design.T * (p * (1 - p))) @ design + prior, design.T @ (toxic - p) - prior @ w)
+            w = w + np.clip(step, -2, 2)
+            if np.abs(step).max() < 1e-6:
+                break
+        wrong = np.flatnonzero(w[:3] * signs < -1e-9)
+        if not len(wrong):
+            slopes = w[:3] / spread
+            return (*slopes.tolist(), float(w[3] - slopes @ middle))
+        design[:, wrong] = 0
 
 
 def fit(labelled: DataFrame) -> ToxicityModel:
@@ -141,36 +160,35 @@ def fit(labelled: DataFrame) -> ToxicityModel:
     masks = np.zeros((4, 1 << BITS), np.int64)
     masks[table["kind"].to_numpy(), table["bucket"].to_numpy()] = table["contexts"].to_numpy()
     early = ToxicityModel(_ratios(_distinct(masks[1]), _distinct(masks[0])))
-    seen = (
-        _passages(rows.where("later > 0"), early)
-        .groupBy(F.round(F.greatest(F.least(F.col("passage"), F.lit(_HIGH)), F.lit(_LOW)) / _STEP).alias("x"))
-        .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
-        .toPandas()  # one row per step of the curve
-    )
+    # A fifth of the labelled documents, whose number is bounded, with three numbers each.
+    seen = _add_figures(rows.where("later > 0"), early).select("figures", "toxic").toArrow()
     model = ToxicityModel(_ratios(_distinct(masks[1] | masks[3]), _distinct(masks[0] | masks[2])))
     if len(seen):
-        toxic = seen["toxic"].to_numpy(float)
-        model.slope, model.bias = _curve(seen["x"].to_numpy(float) * _STEP, toxic, seen["n"].to_numpy(float) - toxic)
+        toxic = seen["toxic"].to_numpy().astype(float)
+        model.weights = _weights(np.array(seen["figures"].to_pylist()), toxic)
+        model.share = min(float(toxic.mean()), 0.49)  # such a text is never called toxic
     return model
 
 
-def _passages(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+def _add_figures(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model.ratios)  # 4 * 2**BITS bytes
 
-    def passage(batch: pa.RecordBatch) -> list[pa.Array]:
-        return [pa.array(most_toxic_passages(batch["text"].to_pylist(), shared.value))]
+    def column(batch: pa.RecordBatch) -> list[pa.Array]:
+        return [pa.array(list(figures(batch["text"].to_pylist(), shared.value)), pa.list_(pa.float64()))]
 
-    return add_columns(docs, passage, [T.StructField("passage", T.DoubleType())])
+    return add_columns(docs, column, [T.StructField("figures", T.ArrayType(T.DoubleType()))])
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score`` (probability that a text is toxic) and ``predicted`` (1 from 0.5 on) to each row.
 
-    Null and empty texts get the score of a text without a telling expression. All other columns
-    stay; columns called passage, score or predicted are replaced. Repeated rows score alike.
+    Null and empty texts, and ones too short for an expression, get the share of toxic texts in general. All other columns
+    stay; columns called figures, score or predicted are replaced. Repeated rows score alike.
     """
-    value = 1 / (1 + F.exp(-(F.col("passage") * model.slope + model.bias)))
-    scored = _passages(docs, model).withColumn("score", value).drop("passage")
+    mean, best, length, constant = model.weights
+    found = F.col("figures")
+    curve = 1 / (1 + F.exp(-(found[0] * mean + found[1] * best + found[2] * length + constant)))
+    scored = _add_figures(docs, model).withColumn("score", F.when(found[2] > 0, curve).otherwise(model.share)).drop("figures")
     return scored.withColumn("predicted", F.when(F.col("score") >= 0.5, 1).otherwise(0))
 
 
