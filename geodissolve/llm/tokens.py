@@ -36,8 +36,8 @@ UNUSUAL = re.compile(r"[^\x00-\u017f\u2010-\u2027\u2030-\u205e]")
 _LETTERS = "a-z" + "".join(c for c in map(chr, range(0x80, 0x180)) if c.isalpha())
 _NUMBERS = "0-9\xb2\xb3\xb9\xbc-\xbe"
 WORDS = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTERS}]+|[{_NUMBERS}]|[^{_LETTERS}{_NUMBERS}{_SPACE}]+")
-# Runs up to this length are remembered, this many of them in a process: 30 MB at most.
-_SHORT, _REMEMBERED = 64, 100_000
+# Runs up to this length are remembered, this many of them in a process: about 60 MB.
+_SHORT, _REMEMBERED = 64, 250_000
 # Runs that are encoded at once; the library needs several kilobytes for each.
 _AT_ONCE = 1000
 
