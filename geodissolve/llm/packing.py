@@ -27,6 +27,8 @@ from geodissolve.llm.tokens import WordEncoder, encoder, lists
 
 CAPACITY = 4096
 END = 1
+# A column name that tables are not expected to have.
+_BEFORE = "pieces of this length in earlier tasks"
 
 
 def cut_into_pieces(
@@ -150,11 +152,11 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         counts[length] = n
     shared = rows.sparkSession.sparkContext.broadcast(_places(fill_sequences(counts, capacity)))
     before = F.sum("n").over(Window.partitionBy("length").orderBy("task")) - F.col("n")
-    firsts = by_task.select("length", "task", before.alias("first"))
+    firsts = by_task.select("length", "task", before.alias(_BEFORE))
 
     def look_up(batch: pa.RecordBatch) -> list[pa.Array]:
         place = shared.value
-        length, number = batch["length"].to_numpy(), batch["number"].to_numpy() + batch["first"].to_numpy()
+        length, number = batch["length"].to_numpy(), batch["number"].to_numpy() + batch[_BEFORE].to_numpy()
         at = np.searchsorted((place[:, 0] << 48) | place[:, 1], (length << 48) | number, side="right") - 1
         _, first, n, sequence, offset = place[at].T
         turn, slot = np.divmod(number - first, n)

@@ -37,6 +37,8 @@ CROWDED = 500
 # Bytes that are merged together, and bytes in one shard of them.
 _MERGED, _SHARD = 1 << 20, 1 << 18
 _PART = 1 << 20
+# A column name that tables are not expected to have.
+_FOUND = "repeats found in the text"
 _FACTOR = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
 _VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64) | np.uint64(1)
@@ -274,17 +276,17 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ship_package(docs.sparkSession)
     data = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
     docs = docs.drop("kept", "removed", "text_key").withColumn("text_key", F.unhex(F.md5(data)))
-    repeats = find_repeats(docs.select("text_key", F.col("doc_id").cast("long"), data.alias("text")))
+    repeats = find_repeats(docs.select("text_key", F.col("doc_id").cast("long"), data.alias("text"))).withColumnRenamed("repeats", _FOUND)
 
     def columns(batch: pa.RecordBatch) -> list[pa.Array]:
-        rows = zip(batch["text"].to_pylist(), batch["repeats"].to_pylist(), strict=True)
+        rows = zip(batch["text"].to_pylist(), batch[_FOUND].to_pylist(), strict=True)
         kept, runs = zip(*(_remove((t or "").encode(), r) for t, r in rows), strict=True)
         spans = [[{"start": a, "end": b} for a, b in r] for r in runs]
         return [pa.array(kept, pa.binary()), pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))]
 
     run = T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])
     added = [T.StructField("kept", T.BinaryType()), T.StructField("removed", T.ArrayType(run))]
-    return add_columns(docs.join(repeats, "text_key", "left"), columns, added).drop("text_key", "repeats")
+    return add_columns(docs.join(repeats, "text_key", "left"), columns, added).drop("text_key", _FOUND)
 
 
 def as_text(data: str) -> Column:

@@ -109,13 +109,15 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, factor: float = 1
 
     Nearness is the inner product in double precision; ties go to the smaller vec_id, and a query
     never finds itself. Fewer than ``k`` other rows: all of them. Vectors that are null, zero or
-    not finite, and rows without an id, take no part. All vectors must have equal length; exactly
-    repeated rows count once.
+    not finite, and rows without an id, take no part. Shorter lists count as filled up with zeros;
+    exactly repeated rows count once.
     """
     ship_package(vectors.sparkSession)
     cast = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), is_query.alias("is_query"))
     rows = store(cast.where(F.col("vec_id").isNotNull() & _usable(F.col("embedding"))).distinct(), "vectors")
-    size, norm = rows.agg(F.count("*"), F.max(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x))).first()
+    squares = F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x)
+    size, norm, width = rows.agg(F.count("*"), F.max(squares), F.max(F.size("embedding"))).first()
+    rows = rows.withColumn("embedding", F.concat("embedding", F.array_repeat(F.lit(0.0), F.lit(width or 0) - F.size("embedding"))))
     shards = max(1, -(-size // shard))
     norm = float(np.sqrt(norm or 0.0)) * (1 + 1e-12)
     own = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")

@@ -71,3 +71,9 @@ def test_of_many_different_vectors_with_equal_product_the_smallest_ids_are_neare
     rows = [(0, [1.0, 0.0, 0.0]), *[(v, [1.0, float(i % 20), float(i // 20)]) for i, v in enumerate(ids)]]
     found = vectors.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0)
     assert [r.vec_id for r in found.orderBy("rank").collect()] == list(range(1, 21))
+
+
+def test_shorter_vectors_count_as_filled_up_with_zeros(spark):
+    rows = [(0, [1.0, 2.0, 0.5]), (1, [3.0]), (2, [1.0, 1.5]), (3, [0.0, 0.0, 1.0])]
+    found = vectors.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0).orderBy("rank")
+    assert [(r.vec_id, r.score) for r in found.collect()] == [(2, 4.0), (1, 3.0), (3, 0.5)]
