@@ -28,23 +28,11 @@ AGENCY_COLUMNS = [
 ]
 
 
-def project(df: DataFrame, mapping: Mapping[str, str | Column]) -> DataFrame:
-    """Select and rename: ``{output name: input column or expression}``, in order."""
-    return df.select(*[(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in mapping.items()])
-
-
 def add_columns(df: DataFrame, columns: Mapping[str, tuple[str, object]]) -> DataFrame:
     """Add typed columns holding a constant: ``{name: (type, value)}``."""
     return df.withColumns({k: F.lit(v).cast(t) for k, (t, v) in columns.items()})
 
 
-def update_where(df: DataFrame, assignments: Mapping[str, Column], cond: Column | None = None) -> DataFrame:
-    """Recompute columns on every row, or only where ``cond`` holds."""
-    if cond is None:
-        return df.withColumns(dict(assignments))
-    return df.withColumns({k: F.when(cond, v).otherwise(F.col(k)) for k, v in assignments.items()})
-
-
 def filter_in(df: DataFrame, column: str, values: Sequence) -> DataFrame:
     """Keep rows whose ``column`` is one of ``values`` (exact comparison)."""
     return df.filter(F.col(column).isin(list(values)))
@@ -203,11 +191,6 @@ def register_new_keys(
     return registry.unionByName(added.select(*registry.columns))
 
 
-def distinct_on(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per key, the first by ``order`` (NULLs first); an aggregate, not a window."""
-    return one_per_key(df, keys, order, df.columns).select(*df.columns)
-
-
 def duplicate_keys(df: DataFrame, keys: Sequence[str], count_col: str = "n") -> DataFrame:
     """Keys that occur more than once, with their counts (NULLs group together)."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col)).filter(F.col(count_col) > 1)
