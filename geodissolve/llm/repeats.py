@@ -2,8 +2,8 @@
 
 A passage of 400 bytes is known by its anchor, the 50-byte run in it with the smallest hash. Equal
 passages have equal anchors at equal places, so the documents fall into stretches, one for each anchor,
-and only stretches with the same anchor need comparing. Most of them are copies or alone, which
-counting settles. What is left goes to one task per group of anchors, in shards.
+and only stretches with the same anchor need comparing. Of equal stretches one goes on, with the number
+of its copies, to a task that merges several anchors, in shards.
 
 Each shard has its Burrows-Wheeler transform, over symbols of 50 bytes. Merging starts with the shards
 one after another and refines the interleaving symbol by symbol: every suffix is dealt to the bucket of
@@ -12,12 +12,14 @@ first n symbols, and those still in one block share a prefix that long. After ei
 the repeated passages. The suffixes of all shards together are never sorted.
 
 Anchors with very many different surroundings, such as a licence notice, would overload one task. Their
-passages are counted by hash instead, which spreads them and gives the same result.
+stretches are halved, by how far into a passage the anchor lies. The passages of a half share more bytes than
+the anchor, so they are dealt anew by these bytes, and equal halves become one. Groups that are still too
+large are halved again, until every group fits a task. A stretch makes at most a few pieces in each step.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -32,10 +34,8 @@ from geodissolve.llm.common import add_columns, read, ship_package, store
 SYMBOL = 50
 SYMBOLS = 8
 LENGTH = SYMBOL * SYMBOLS
-# Anchors with more different stretches than this are counted by hash.
-CROWDED = 500
-# Bytes that are merged together, and bytes in one shard of them.
-_MERGED, _SHARD = 1 << 20, 1 << 18
+# Bytes that one task merges together, and bytes in one shard of them.
+MERGED, _SHARD = 1 << 20, 1 << 18
 _PART = 1 << 20
 # A column name that tables are not expected to have.
 _FOUND = "repeats found in the text"
@@ -142,8 +142,8 @@ def merge(shards: list[Shard]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return source, block, common
 
 
-def repeated_places(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Places (string, start) of passages that also start at another place of any of the strings, in order."""
+def repeated_places(strings: list[bytes], copies: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Places (string, start) of passages that also start elsewhere in these strings or their copies, in order."""
     hashes = [window_hashes(np.frombuffer(s, np.uint8), SYMBOL) for s in strings]
     _, numbers = np.unique(np.concatenate(hashes), return_inverse=True)
     symbols = np.split(numbers + 1, np.cumsum([len(h) for h in hashes])[:-1])
@@ -151,7 +151,10 @@ def repeated_places(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     firsts = np.unique(np.searchsorted(sizes, np.arange(0, sizes[-1], _SHARD), side="right")).tolist()
     shards = [Shard(symbols[a:b]) for a, b in zip(firsts, [*firsts[1:], len(strings)], strict=True)]
     source, block, _ = merge(shards)
-    again = np.bincount(block)[block] > 1
+    times, weight = np.array(copies), np.empty(len(source))
+    for i, (shard, first) in enumerate(zip(shards, firsts, strict=True)):
+        weight[source == i] = times[shard.string[shard.order] + first]
+    again = np.bincount(block, weight)[block] > 1
     hits = [shard.order[again[source == i]] for i, shard in enumerate(shards)]
     string = np.concatenate([s.string[h] + first for s, h, first in zip(shards, hits, firsts, strict=True)])
     place = np.concatenate([s.place[h] for s, h in zip(shards, hits, strict=True)])
@@ -184,40 +187,89 @@ def _cut_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for at in range(0, len(rows), 1000):
                 part = rows[at : at + 1000]
                 strings = [data[r["start"] : r["start"] + r["passages"] + LENGTH - 1] for r in part]
-                numbers = [pa.array([r[c] for r in part], pa.int64()) for c in ("anchor", "content", "kinds")]
-                yield _batch("anchor content kinds string", *numbers, pa.array(strings, pa.binary()))
+                numbers = [pa.array([r[c] for r in part], pa.int64()) for c in ("anchor", "content", "n")]
+                yield _batch("core content copies string", *numbers, pa.array(strings, pa.binary()))
 
 
-def _merge_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated passages among strings that come in the order of their anchors."""
-    rows: list[tuple[int, int, bytes]] = []
+def pieces(string: bytes, width: int) -> Iterator[tuple[int, int, bytes]]:
+    """Cut a stretch into (first passage, core, bytes) by the place of the anchor in its passages.
+
+    Places are taken ``width`` at a time. ``core`` is a hash of the bytes that all passages with the anchor
+    at one of these places share, so equal passages of two stretches are in pieces with equal cores.
+    """
+    anchor = int(np.argmin(window_hashes(np.frombuffer(string, np.uint8, LENGTH), SYMBOL) >> np.uint64(23)))
+    last = len(string) - LENGTH
+    for least in range((anchor - last) // width * width, anchor + 1, width):
+        most = min(least + width, LENGTH - SYMBOL + 1) - 1
+        core = xxhash.xxh3_64_intdigest(string[anchor - least : anchor - most + LENGTH], least)
+        first = max(0, anchor - most)
+        yield first, core - (1 << 63), string[first : min(last, anchor - least) + LENGTH]
+
+
+def _cut_pieces(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for core, content, copies, string in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                for first, inner, piece in pieces(string, width):
+                    rows.append((core, content, copies, first, inner, xxhash.xxh3_64_intdigest(piece) - (1 << 63), piece))
+            if rows:
+                yield _batch("outer_core outer_content copies shift core content string", *map(pa.array, zip(*rows, strict=True)))
+
+    return run
+
+
+def _merge_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Repeated passages among strings that come in the order of their cores."""
+    rows: list[tuple[int, int, int, bytes]] = []
+    group: list[tuple[int, int, int, bytes]] = []
     size = 0
 
     def settle() -> pa.RecordBatch:
-        string, place = repeated_places([r[2] for r in rows])
+        string, place = repeated_places([r[3] for r in rows], [r[2] for r in rows])
         starts = np.flatnonzero(np.r_[True, (string[1:] != string[:-1]) | (place[1:] != place[:-1] + 1)][: len(string)])
         ends = np.append(starts[1:], len(string)) - 1
         of = string[starts]
         numbers = [np.array([r[c] for r in rows], np.int64)[of] for c in (0, 1)]
-        return _batch("anchor content first last", *map(pa.array, [*numbers, place[starts], place[ends] if len(starts) else place]))
+        return _batch("core content first last", *map(pa.array, [*numbers, place[starts], place[ends] if len(starts) else place]))
 
     for batch in batches:
-        for row in zip(*(batch[c].to_pylist() for c in ("anchor", "content", "string")), strict=True):
-            if size >= _MERGED and row[0] != rows[-1][0]:
-                yield settle()
-                rows, size = [], 0
-            rows.append(row)
-            size += len(row[2])
+        for row in zip(*(batch[c].to_pylist() for c in ("core", "content", "copies", "string")), strict=True):
+            if group and row[0] != group[0][0]:
+                if len(group) > 1 or group[0][2] > 1:  # others have nothing to be equal to
+                    rows += group
+                    size += sum(len(r[3]) for r in group)
+                group = []
+                if size >= MERGED:
+                    yield settle()
+                    rows, size = [], 0
+            group.append(row)
+    rows += group
     if rows:
         yield settle()
 
 
-def _hash_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for anchor, content, string in zip(*(batch[c] for c in ("anchor", "content", "string")), strict=True):
-            hashes = window_hashes(np.frombuffer(string.as_py(), np.uint8), LENGTH).view(np.int64)
-            n = len(hashes)
-            yield _batch("anchor content first passage", pa.repeat(anchor, n), pa.repeat(content, n), pa.array(np.arange(n)), pa.array(hashes))
+def merged_places(strings: DataFrame) -> DataFrame:
+    """Runs (core, content, first, last) of repeated passages in ``strings`` (core, content, copies, string)."""
+    found, links, width = [], [], 1 << (LENGTH - SYMBOL).bit_length()
+    while True:
+        size = F.sum(F.octet_length("string"))
+        large = store(strings.groupBy("core").agg(size.alias("size")).where(F.col("size") > MERGED).select("core"), "large")
+        fitting = strings.join(large, "core", "left_anti").repartition("core").sortWithinPartitions("core")
+        found.append(fitting.mapInArrow(_merge_groups, "core long, content long, first long, last long"))
+        if large.isEmpty():
+            break
+        width //= 2  # passages with the anchor at one place are equal if their cores are, so width 1 is the last
+        schema = "outer_core long, outer_content long, copies long, shift long, core long, content long, string binary"
+        cut = store(strings.join(large, "core", "left_semi").select(strings.columns).mapInArrow(_cut_pieces(width), schema), "pieces")
+        links.append(cut.drop("copies", "string"))
+        strings = store(cut.groupBy("core", "content").agg(F.sum("copies").alias("copies"), F.first("string").alias("string")), "strings")
+    places = found.pop()
+    for link in reversed(links):
+        moved = [(F.col(c) + F.col("shift")).alias(c) for c in ("first", "last")]
+        outer = [F.col("outer_core").alias("core"), F.col("outer_content").alias("content")]
+        places = found.pop().union(link.join(places, ["core", "content"]).select(*outer, *moved))
+    return places
 
 
 def find_repeats(texts: DataFrame) -> DataFrame:
@@ -232,22 +284,17 @@ def find_repeats(texts: DataFrame) -> DataFrame:
     found = store(found, "stretches")
     example = F.min(F.struct("text_key", "doc_id", "start", "passages")).alias("example")
     kinds = store(found.groupBy("anchor", "content").agg(F.sum("n").alias("n"), example), "kinds")
-    shared = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    shared = kinds.groupBy("anchor").agg(F.sum("n").alias("all")).where("all > 1")
     wanted = (
         kinds.join(shared, "anchor")
         .groupBy("example.text_key", "example.doc_id")
-        .agg(F.collect_list(F.struct("example.start", "example.passages", "anchor", "content", "kinds")).alias("wanted"))
+        .agg(F.collect_list(F.struct("example.start", "example.passages", "anchor", "content", "n")).alias("wanted"))
     )
     same = (texts["text_key"] == wanted["text_key"]) & texts["doc_id"].eqNullSafe(wanted["doc_id"])
-    strings = texts.join(wanted, same).select("text", "wanted").mapInArrow(_cut_strings, "anchor long, content long, kinds long, string binary")
-    strings = store(strings, "strings")
-    few = strings.where(F.col("kinds") <= CROWDED).repartition("anchor").sortWithinPartitions("anchor")
-    merged = few.mapInArrow(_merge_anchors, "anchor long, content long, first long, last long")
-    many = strings.where(F.col("kinds") > CROWDED).mapInArrow(_hash_passages, "anchor long, content long, first long, passage long")
-    again = many.groupBy("anchor", "passage").agg(F.count("*").alias("n")).where("n > 1")
-    counted = many.join(again, ["anchor", "passage"]).select("anchor", "content", "first", F.col("first").alias("last"))
-    copies = kinds.where("n > 1").select("anchor", "content", F.lit(0).cast("long").alias("first"), (F.col("example.passages") - 1).alias("last"))
-    places = merged.union(counted).union(copies).groupBy("anchor", "content").agg(F.collect_set(F.struct("first", "last")).alias("places"))
+    strings = texts.join(wanted, same).select("text", "wanted").mapInArrow(_cut_strings, "core long, content long, copies long, string binary")
+    runs = merged_places(store(strings, "strings")).withColumnRenamed("core", "anchor")
+    # Stored, so that the join below can split a stretch that very many texts share.
+    places = store(runs.groupBy("anchor", "content").agg(F.collect_set(F.struct("first", "last")).alias("places")), "places")
     moved = F.transform("places", lambda p: F.struct((p["first"] + F.col("start")).alias("first"), (p["last"] + F.col("start")).alias("last")))
     return (
         found.join(places, ["anchor", "content"]).select("text_key", moved.alias("places")).groupBy("text_key").agg(F.flatten(F.collect_list("places")).alias("repeats"))
