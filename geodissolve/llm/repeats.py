@@ -3,7 +3,8 @@
 A passage of 400 bytes is known by its anchor, the 50-byte run in it with the smallest hash. Equal
 passages have equal anchors at equal places, so the documents fall into stretches, one for each anchor,
 and only stretches with the same anchor need comparing. Of equal stretches one goes on, with the number
-of its copies, to a task that merges several anchors, in shards.
+of its copies, to a task that merges several anchors, in shards. A stretch that has nothing but copies of
+itself repeats throughout and needs no merging.
 
 Each shard has its Burrows-Wheeler transform, over symbols of 50 bytes. Merging starts with the shards
 one after another and refines the interleaving symbol by symbol: every suffix is dealt to the bucket of
@@ -20,6 +21,7 @@ large are halved again, until every group fits a task. A stretch makes at most a
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -35,7 +37,7 @@ SYMBOL = 50
 SYMBOLS = 8
 LENGTH = SYMBOL * SYMBOLS
 # Bytes that one task merges together, and bytes in one shard of them.
-MERGED, _SHARD = 1 << 20, 1 << 18
+MERGED, _SHARD = 1 << 18, 1 << 16
 _PART = 1 << 20
 # A column name that tables are not expected to have.
 _FOUND = "repeats found in the text"
@@ -112,6 +114,8 @@ class Shard:
 def _deal(symbols: np.ndarray) -> np.ndarray:
     """The order in which places go to the buckets of their symbols, the order within a bucket kept."""
     low = np.argsort((symbols & 0xFFFF).astype(np.uint16), kind="stable")
+    if not len(symbols) or symbols.max() <= 0xFFFF:
+        return low
     return low[np.argsort((symbols >> 16).astype(np.uint16)[low], kind="stable")]
 
 
@@ -122,12 +126,12 @@ def merge(shards: list[Shard]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     symbols with, and the number of symbols it has in common with the suffix before it.
     """
     sizes = [len(s.transform) for s in shards]
-    ends = np.repeat(np.arange(len(shards)), [s.ends for s in shards])
-    source = np.repeat(np.arange(len(shards)), sizes)
-    block = np.zeros(len(source), np.int64)
-    common = np.full(len(source), SYMBOLS, np.int64)
+    ends = np.repeat(np.arange(len(shards), dtype=np.int32), [s.ends for s in shards])
+    source = np.repeat(np.arange(len(shards), dtype=np.int32), sizes)
+    block = np.zeros(len(source), np.int32)
+    common = np.full(len(source), SYMBOLS, np.int8)
     common[: len(ends)] = 0
-    symbols = np.empty(len(source), np.int64)
+    symbols = np.empty(len(source), np.int32)
     for shared in range(SYMBOLS):
         for i, shard in enumerate(shards):
             symbols[source == i] = shard.transform
@@ -138,30 +142,54 @@ def merge(shards: list[Shard]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         source = np.concatenate([ends, source[dealt]])
         starts = np.concatenate([np.zeros(len(ends), bool), new])
         common[starts & (common == SYMBOLS)] = shared
-        block = np.cumsum(starts)
+        block = np.cumsum(starts, dtype=np.int32)
     return source, block, common
 
 
 def repeated_places(strings: list[bytes], copies: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    """Places (string, start) of passages that also start elsewhere in these strings or their copies, in order."""
-    hashes = [window_hashes(np.frombuffer(s, np.uint8), SYMBOL) for s in strings]
-    _, numbers = np.unique(np.concatenate(hashes), return_inverse=True)
-    symbols = np.split(numbers + 1, np.cumsum([len(h) for h in hashes])[:-1])
-    sizes = np.cumsum([len(s) for s in strings])
-    firsts = np.unique(np.searchsorted(sizes, np.arange(0, sizes[-1], _SHARD), side="right")).tolist()
-    shards = [Shard(symbols[a:b]) for a, b in zip(firsts, [*firsts[1:], len(strings)], strict=True)]
+    """Places (string, start) of passages that also start elsewhere in these strings or their copies, in order.
+
+    A symbol that occurs once ends every repeated passage, so only what lies between such symbols is merged.
+    """
+    sizes = np.array([len(s) - SYMBOL + 1 for s in strings])
+    begins = np.cumsum(sizes) - sizes
+    inside = np.ones(sizes.sum() + len(sizes) * (SYMBOL - 1), bool)
+    inside[(np.cumsum(sizes + SYMBOL - 1)[:, None] - np.arange(1, SYMBOL)).ravel()] = False
+    hashes = window_hashes(np.frombuffer(b"".join(strings), np.uint8), SYMBOL)[inside[: 1 - SYMBOL]]
+    times = np.repeat(copies, sizes)
+    table = (hashes >> np.uint64(44)).astype(np.int64)  # a place alone in its slot has a symbol of its own
+    shared = np.flatnonzero(np.bincount(table, times)[table] > 1)
+    _, found = np.unique(hashes[shared], return_inverse=True)
+    again = np.bincount(found, times[shared]) > 1
+    symbols = np.zeros(len(hashes), np.int32)
+    symbols[shared] = np.where(again, np.cumsum(again), 0)[found]
+    whole, span = symbols > 0, SYMBOL
+    while span < LENGTH:
+        whole = whole[:-span] & whole[span:]
+        span *= 2
+    for begin, size in zip(begins[1:].tolist(), sizes[:-1].tolist(), strict=True):  # passages lie in one string
+        whole[max(begin - min(size, LENGTH - SYMBOL), 0) : begin] = False
+    starts = np.flatnonzero(whole)
+    if not len(starts):
+        return starts, starts
+    first = np.r_[True, starts[1:] > starts[:-1] + LENGTH - SYMBOL]
+    froms, tos = starts[first], np.append(starts[:-1][first[1:]], starts[-1]) + LENGTH - SYMBOL + 1
+    owner = np.searchsorted(begins, froms, side="right") - 1
+    lengths = np.cumsum(tos - froms)
+    cuts = np.unique(np.searchsorted(lengths, np.arange(0, lengths[-1], _SHARD), side="right")).tolist()
+    cuts.append(len(froms))
+    shards = [Shard([symbols[a:b] for a, b in zip(froms[i:j], tos[i:j], strict=True)]) for i, j in pairwise(cuts)]
     source, block, _ = merge(shards)
-    times, weight = np.array(copies), np.empty(len(source))
-    for i, (shard, first) in enumerate(zip(shards, firsts, strict=True)):
-        weight[source == i] = times[shard.string[shard.order] + first]
-    again = np.bincount(block, weight)[block] > 1
-    hits = [shard.order[again[source == i]] for i, shard in enumerate(shards)]
-    string = np.concatenate([s.string[h] + first for s, h, first in zip(shards, hits, firsts, strict=True)])
-    place = np.concatenate([s.place[h] for s, h in zip(shards, hits, strict=True)])
-    whole = place + LENGTH <= np.array([len(s) for s in strings])[string]
-    string, place = string[whole], place[whole]
-    order = np.lexsort((place, string))
-    return string[order], place[order]
+    of, weight = np.array(copies)[owner], np.empty(len(source))
+    for i, shard in enumerate(shards):
+        weight[source == i] = of[shard.string[shard.order] + cuts[i]]
+    repeated = (np.bincount(block, weight)[block] > 1) & (block > 0)  # block 0 has the ends
+    hits = [shard.order[repeated[source == i]] for i, shard in enumerate(shards)]
+    place = np.concatenate([froms[s.string[h] + cut] + s.place[h] for s, h, cut in zip(shards, hits, cuts, strict=False)])
+    place = np.sort(place[place < len(whole)])
+    place = place[whole[place]]
+    string = np.searchsorted(begins, place, side="right") - 1
+    return string, place - begins[string]
 
 
 def _batch(names: str, *columns: pa.Array) -> pa.RecordBatch:
@@ -223,6 +251,7 @@ def _merge_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """Repeated passages among strings that come in the order of their cores."""
     rows: list[tuple[int, int, int, bytes]] = []
     group: list[tuple[int, int, int, bytes]] = []
+    copied: list[tuple[int, int, int, int]] = []
     size = 0
 
     def settle() -> pa.RecordBatch:
@@ -233,20 +262,32 @@ def _merge_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         numbers = [np.array([r[c] for r in rows], np.int64)[of] for c in (0, 1)]
         return _batch("core content first last", *map(pa.array, [*numbers, place[starts], place[ends] if len(starts) else place]))
 
+    def close() -> None:
+        nonlocal size
+        if len(group) > 1:
+            rows.extend(group)
+            size += sum(len(r[3]) for r in group)
+        elif group and group[0][2] > 1:  # nothing to merge with: each passage starts once in every copy
+            core, content, _, string = group[0]
+            copied.append((core, content, 0, len(string) - LENGTH))
+        group.clear()
+
     for batch in batches:
         for row in zip(*(batch[c].to_pylist() for c in ("core", "content", "copies", "string")), strict=True):
             if group and row[0] != group[0][0]:
-                if len(group) > 1 or group[0][2] > 1:  # others have nothing to be equal to
-                    rows += group
-                    size += sum(len(r[3]) for r in group)
-                group = []
+                close()
                 if size >= MERGED:
                     yield settle()
                     rows, size = [], 0
             group.append(row)
-    rows += group
+        if copied:
+            yield _batch("core content first last", *map(pa.array, zip(*copied, strict=True)))
+            copied.clear()
+    close()
     if rows:
         yield settle()
+    if copied:
+        yield _batch("core content first last", *map(pa.array, zip(*copied, strict=True)))
 
 
 def merged_places(strings: DataFrame) -> DataFrame:
