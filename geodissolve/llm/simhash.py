@@ -82,7 +82,8 @@ def similar_pairs(prints: DataFrame, distance: int = 3) -> DataFrame:
     three_segments = differ.bitwiseAND(F.lit((1 << 3 * _WIDTH) - 1))
     same = (probes["turn"] == index["turn"]) & (probes["key"] == index["key"]) & (F.col("a") < F.col("b"))
     within = (F.bit_count(three_segments) <= 2) & (F.bit_count(differ) <= distance)
-    return probes.join(index, same & within).select("a", "b")
+    # Spark takes both sides for as small as the stored fingerprints, so it must be told not to send one to every task.
+    return probes.hint("merge").join(index, same & within).select("a", "b")
 
 
 def groups(docs: DataFrame, distance: int = 3, words_per_shingle: int = 3) -> DataFrame:
