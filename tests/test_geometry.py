@@ -1,5 +1,7 @@
 """Geometry functions on hand-made shapes."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -112,3 +114,26 @@ def test_closing_fills_slivers_not_wide_gaps(spark):
     df = spark.createDataFrame([(1, a), (1, sliver), (2, a), (2, wide)], "k int, g binary")
     parts = {r["k"]: r["p"] for r in D.dissolve_closing(df, ["k"], "g", f).select("k", G.nparts("g").alias("p")).collect()}
     assert parts == {1: 1, 2: 2}
+
+
+def test_shapes_with_many_holes_are_buffered_like_others(spark):
+    # 900 holes; in each row of them, every second one is a sliver that closes when the shape grows.
+    holes = [rect(2 * x + 1, 2 * y + 1, 0.1 if x % 2 else 1, 1) for x in range(30) for y in range(30)]
+    islands = [(square(2 * x + 1.4, 1.4, 0.2),) for x in range(0, 30, 2)]
+    shape = multipolygon((square(0, 0, 62), *holes), *islands)
+    row = spark.createDataFrame([(shape,)], "g binary")
+
+    def measured(column):
+        return row.select(column.alias("g")).select(G.is_valid("g"), G.nparts("g"), G.nholes("g"), G.area("g")).first()
+
+    assert tuple(measured(G.buffer("g", 0.0)))[:3] == (True, 16, 900)
+    assert measured(G.buffer("g", 0.0))[3] == pytest.approx(62**2 - 450 - 45 + 15 * 0.04)
+    grown = measured(G.buffer("g", 0.1))
+    assert tuple(grown)[:3] == (True, 16, 450)
+    # Square holes shrink to squares; the outer corners and those of the islands are round.
+    round_corners = math.pi * 0.01
+    assert grown[3] == pytest.approx(62**2 + 4 * 6.2 + round_corners - 450 * 0.64 + 15 * (0.04 + 0.08 + round_corners), rel=1e-4)
+    shrunk = measured(G.buffer("g", -0.05))
+    assert tuple(shrunk)[:3] == (True, 16, 900)
+    corners = math.pi * 0.0025
+    assert shrunk[3] == pytest.approx(61.9**2 - 450 * (1.2 + corners) - 450 * (0.1 + 0.11 + corners) + 15 * 0.01, rel=1e-4)
