@@ -1,6 +1,7 @@
 """Geometry functions on hand-made shapes."""
 
 import math
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -137,3 +138,16 @@ def test_shapes_with_many_holes_are_buffered_like_others(spark):
     assert tuple(shrunk)[:3] == (True, 16, 900)
     corners = math.pi * 0.0025
     assert shrunk[3] == pytest.approx(61.9**2 - 450 * (1.2 + corners) - 450 * (0.1 + 0.11 + corners) + 15 * 0.01, rel=1e-4)
+
+
+def test_simplifying_takes_time_by_vertices_not_by_holes_times_vertices(spark):
+    # 62,500 square holes, each with a point that lies almost on one side. Comparing all with all takes minutes.
+    n = 250
+    hole = [(0.2, 0.2), (0.5, 0.2001), (0.8, 0.2), (0.8, 0.8), (0.2, 0.8), (0.2, 0.2)]
+    holes = [[(x + dx, y + dy) for dx, dy in hole] for x in range(n) for y in range(n)]
+    row = spark.createDataFrame([(multipolygon((square(0, 0, n), *holes)),)], "g binary")
+    start = time.monotonic()
+    simple = row.select(G.simplify("g", 0.001).alias("g")).select(G.is_valid("g"), G.nholes("g"), G.npoints("g"), G.area("g")).first()
+    assert time.monotonic() - start < 30
+    assert tuple(simple)[:3] == (True, n * n, 5 + 5 * n * n)
+    assert simple[3] == pytest.approx(n * n * 0.64)
