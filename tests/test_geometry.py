@@ -151,3 +151,16 @@ def test_simplifying_takes_time_by_vertices_not_by_holes_times_vertices(spark):
     assert time.monotonic() - start < 30
     assert tuple(simple)[:3] == (True, n * n, 5 + 5 * n * n)
     assert simple[3] == pytest.approx(n * n * 0.64)
+
+
+def test_union_takes_time_by_what_meets_not_by_all_holes(spark):
+    # 200,000 holes in one row; the second shape touches the end of the row, and the third lies in a hole.
+    n = 200_000
+    strip = multipolygon((rect(0, 0, n, 1), *[square(x + 0.25, 0.25, 0.5) for x in range(n)]))
+    rows = [(1, strip), (1, multipolygon((square(n, 0),))), (1, multipolygon((square(7.4, 0.4, 0.2),)))]
+    start = time.monotonic()
+    whole = D.dissolve(spark.createDataFrame(rows, "k int, g binary"), ["k"], "g", levels=None)
+    found = whole.select(G.is_valid("g"), G.nparts("g"), G.nholes("g"), G.area("g")).first()
+    assert time.monotonic() - start < 30
+    assert tuple(found)[:3] == (True, 2, n)
+    assert found[3] == pytest.approx(0.75 * n + 1 + 0.04)
