@@ -89,6 +89,32 @@ def test_stream_handles_late_older_versions(spark, tmp_path):
     assert [(r["unit_id"], r["cff"], r["parts"]) for r in out] == [(10, 0, 1)]
 
 
+def test_stream_dissolves_no_unit_anew_for_each_batch(spark, tmp_path):
+    """Twelve files of made-up parcels, then a later run in which one parcel moves to another unit."""
+    import datetime as dt
+
+    flat = tmp_path / "flat"
+    schema = "holding_id bigint, unit_id bigint, cff int, wkb_geometry binary, edited_at timestamp_ntz"
+
+    def arrive(i, *row):
+        spark.createDataFrame([row], schema).coalesce(1).write.parquet(str(tmp_path / f"b{i}"))
+        (part,) = [p for p in os.listdir(tmp_path / f"b{i}") if p.endswith(".parquet")]
+        os.link(tmp_path / f"b{i}" / part, flat / f"{i:02d}.parquet")
+
+    def run():
+        out = units_stream.run_units_stream(spark, str(flat), str(tmp_path / "state")).collect()
+        merges = [f for f in os.listdir(tmp_path / "state") if f.startswith("units-")]
+        return sorted((r["unit_id"], r["parts"]) for r in out), len(merges)
+
+    os.makedirs(flat)
+    for i in range(12):
+        arrive(i, i, 10, 0, polygon(square(-120 + i * 0.01, 37, 0.002)), dt.datetime(2020, 1, 1))
+    assert run() == ([(10, 12)], 5)  # after 1, 2, 4 and 8 batches, and at the end
+    arrive(12, 3, 11, 0, polygon(square(-120, 38, 0.002)), dt.datetime(2020, 1, 2))
+    assert run() == ([(10, 11), (11, 1)], 6)
+    assert run() == ([(10, 11), (11, 1)], 6)
+
+
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_incremental_refresh_matches_full_rebuild(spark, sf):
     b = Build(spark, folder(sf))
