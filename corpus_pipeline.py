@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from geodissolve.llm import language, packing, repeats, simhash, toxicity
 from geodissolve.llm.common import read, store
 
+# Bytes from which on a repeated passage is cut out: nearly all passages of over fifty words are longer.
+REPEATED = 256
+
 
 def _with_own_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Run a step that adds columns, under names that no column of ``docs`` can clash with."""
@@ -59,10 +62,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages of 400 bytes or more that occur twice; ``n_chars`` is counted anew."""
+    """Documents without the passages of ``REPEATED`` bytes or more that occur twice; ``n_chars`` is counted anew."""
 
     def cut(rows: DataFrame) -> DataFrame:
-        return repeats.remove_repeats(rows).withColumn("text", F.when(F.col("text").isNotNull(), repeats.as_text("kept")))
+        return repeats.remove_repeats(rows, REPEATED).withColumn("text", F.when(F.col("text").isNotNull(), repeats.as_text("kept")))
 
     done = _with_own_columns(docs, cut)
     return done.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else done

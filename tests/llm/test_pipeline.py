@@ -38,6 +38,16 @@ def test_every_stage_takes_effect_and_extra_columns_stay(spark, tmp_path):
     assert {r.doc_id for r in packed} == kept[4]
 
 
+def test_repeated_passages_of_over_fifty_words_are_cut(spark, tmp_path):
+    rng = random.Random(2)
+    passage = " ".join(rng.choices(WORDS, k=55))
+    assert len(passage) < 400
+    own = [" ".join(f"{rng.choice(WORDS)}{rng.randrange(1000)}" for _ in range(60)) for _ in range(3)]
+    docs = spark.createDataFrame([(0, f"{own[0]} {passage}"), (1, f"{passage} {own[1]}"), (2, own[2])], "doc_id long, text string")
+    cut = {r.doc_id: r.text.strip() for r in corpus_pipeline.cut_repeats(spark, docs, str(tmp_path)).collect()}
+    assert cut == dict(enumerate(own))
+
+
 def test_empty_tables_pass_through(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     docs.write.parquet(str(tmp_path / "documents.parquet"))
