@@ -164,3 +164,18 @@ def test_union_takes_time_by_what_meets_not_by_all_holes(spark):
     assert time.monotonic() - start < 30
     assert tuple(found)[:3] == (True, 2, n)
     assert found[3] == pytest.approx(0.75 * n + 1 + 0.04)
+
+
+def test_union_overlays_a_large_polygon_once_not_for_each_small_one(spark):
+    # A comb of 600,000 points and 20,000 squares away from it; the second shape touches the comb's end.
+    n = 150_000
+    comb = [(0, 0), (n, 0), *[p for x in range(n, 0, -1) for p in ((x, 2), (x - 0.5, 2), (x - 0.5, 1), (x - 1, 1))]]
+    squares = [(square(2 * x, 10 + 2 * y),) for x in range(200) for y in range(100)]
+    rows = [(1, multipolygon((comb,), *squares[::2])), (1, multipolygon((square(n, 0),), *squares[1::2]))]
+    df = spark.createDataFrame(rows, "k int, g binary")
+    df.count()
+    start = time.monotonic()
+    found = D.dissolve(df, ["k"], "g", levels=None).select(G.is_valid("g"), G.nparts("g"), G.area("g")).first()
+    assert time.monotonic() - start < 10
+    assert tuple(found)[:2] == (True, 20_001)
+    assert found[2] == pytest.approx(1.5 * n + 1 + 20_000)
