@@ -217,3 +217,14 @@ def test_the_hot_unit_is_the_same_over_either_grid(spark):
     row = dissolves.dissolve_hot_unit_scale(spark, folder("sf0.001")).first()
     assert row.parts_staged == row.parts_regridded
     assert float(row.acres_staged) == pytest.approx(float(row.acres_regridded), rel=1e-9)
+
+
+def test_a_shard_is_read_some_rows_at_a_time(spark, tmp_path):
+    rows = spark.range(2500).select("id", F.lit(polygon(square(0, 0))).alias("wkb_geometry")).coalesce(1)
+    [shard] = SHP.write_shapefile(rows, str(tmp_path / "export"), "squares", to_3310=False).collect()
+    with open(shard.file.removeprefix("file:"), "rb") as f:
+        parts = list(SHP.shard_rows(f.read(), [rows.schema["id"]]))
+    assert [len(p) for p in parts] == [1000, 1000, 500]
+    assert [i for p in parts for i in p["id"]] == [r.id for r in rows.collect()]
+    back = SHP.read_shapefile(spark, str(tmp_path / "export"), rows.schema)
+    assert back.select("id", G.area("wkb_geometry")).distinct().count() == 2500
